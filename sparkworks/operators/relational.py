@@ -78,3 +78,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     return (df.groupBy(*keys)
             .agg(F.max_by(packed, ranking).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work every core when a scan yields fewer
+    tasks than the session's default parallelism (one large row group, one
+    unsplittable file).  A scan of many files is returned unchanged, so at
+    scale this adds no shuffle.  Call it on a plain scan, before any
+    aggregate, so that counting its partitions runs nothing."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

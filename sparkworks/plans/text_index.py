@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import (first_line, is_blank, split_drop_trailing,
                                        strip_bom, whitespace_tokens)
-from sparkworks.operators import top_k
+from sparkworks.operators import spread, top_k
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import scan_whole_files, write_text_lines
 
@@ -181,7 +181,7 @@ def run_inverted_index_job(spark: SparkSession, settings_path: str) -> None:
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "doc_files")
+    return spread(read_table(spark, base_dir, "doc_files"))
 
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import (is_blank, null_if_empty, split_drop_trailing,
                                        strict_long, strip_bom)
-from sparkworks.operators import top_k
+from sparkworks.operators import spread, top_k
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import key_value_lines, write_sorted_text_parts
 
@@ -36,23 +36,29 @@ def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``subscriber``, ``host``, ``category``, ``ts_ms``, ``up``, ``down``
     and ``reason`` (null for a counted line, else 'blank', 'short' or
     'bad_number').
+
+    The line is split once per row.  The parsed values come out of a
+    one-element ``inline`` generator: Catalyst does not push later filters
+    below a generator, so a filter on ``reason`` is applied to the parsed
+    values instead of being rewritten into repeated copies of the split.
     """
-    body = strip_bom(line_col)
-    fields = split_drop_trailing(body, "\t")
-    parsed = lines.withColumn("_fields", fields)
+    staged = lines.withColumn("_body", strip_bom(line_col))
+    staged = staged.withColumn("_fields", split_drop_trailing(F.col("_body"), "\t"))
     f = F.col("_fields")
-    up_raw, down_raw = F.get(f, 8), F.get(f, 9)
-    parsed = (parsed
-              .withColumn("subscriber", F.get(f, 1))
-              .withColumn("host", null_if_empty(F.get(f, 4)))
-              .withColumn("category", null_if_empty(F.get(f, 5)))
-              .withColumn("ts_ms", strict_long(F.get(f, 0)))
-              .withColumn("up", strict_long(up_raw))
-              .withColumn("down", strict_long(down_raw)))
-    reason = (F.when(is_blank(body), F.lit("blank"))
-              .when(F.size(f) < MIN_FIELDS, F.lit("short"))
+    parsed = F.struct(
+        F.get(f, 1).alias("subscriber"),
+        null_if_empty(F.get(f, 4)).alias("host"),
+        null_if_empty(F.get(f, 5)).alias("category"),
+        strict_long(F.get(f, 0)).alias("ts_ms"),
+        strict_long(F.get(f, 8)).alias("up"),
+        strict_long(F.get(f, 9)).alias("down"),
+        F.size(f).alias("_n_fields"),
+        is_blank("_body").alias("_blank"))
+    out = staged.select(*lines.columns, F.inline(F.array(parsed)))
+    reason = (F.when(F.col("_blank"), F.lit("blank"))
+              .when(F.col("_n_fields") < MIN_FIELDS, F.lit("short"))
               .when(F.col("up").isNull() | F.col("down").isNull(), F.lit("bad_number")))
-    return parsed.withColumn("reason", reason).drop("_fields")
+    return out.withColumn("reason", reason).drop("_n_fields", "_blank")
 
 
 def counted_lines(lines: DataFrame, on_bad: str = "drop", line_col: str = "line") -> DataFrame:
@@ -167,7 +173,7 @@ def write_traffic_totals(lines: DataFrame, path: str, parts: int = 2,
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "flow_lines")
+    return spread(read_table(spark, base_dir, "flow_lines"))
 
 
 def run_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
