@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators import mean_of, mean_parts, merged_mean_parts, top_k
 from sparkworks.sources.tables import read_table
+from sparkworks.sources.text import register_delimited_table
 
 # Movies of the fixed-list average query (the original job's literal list).
 DEFAULT_ITEM_IDS = (745, 750, 904, 905, 1094, 1236, 1256, 1279, 2064, 2997)
@@ -249,6 +250,26 @@ def raters_per_movie_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("userid", rsd).alias("raters"))
 
 
+# Declared schemas of the three rating tables stored as '::'-delimited text.
+RATING_TABLE_SCHEMAS = {
+    "viewers": "userid INT, sex STRING, age INT, occupation INT, zipcode INT",
+    "films": "movieid BIGINT, moviename STRING, movietype STRING",
+    "film_ratings": "userid BIGINT, movieid BIGINT, rate DOUBLE, times STRING",
+}
+
+
+def register_rating_tables(spark: SparkSession, database: str,
+                           locations: dict[str, str]) -> dict[str, DataFrame]:
+    """Create ``database`` if missing and register each rating table over
+    its text folder with its declared schema ('::' between fields, no
+    quoting).  Fields past the declared ones are dropped; empty, missing and
+    malformed fields read as null.  The tables are external: dropping one
+    keeps its files."""
+    return {name: register_delimited_table(spark, database, name, RATING_TABLE_SCHEMAS[name],
+                                           path, sep="::")
+            for name, path in locations.items()}
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 

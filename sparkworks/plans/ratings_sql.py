@@ -131,3 +131,14 @@ FROM films WHERE moviename IS NOT NULL
 GROUP BY moviename
 HAVING count(DISTINCT movieid) >= 2
 """
+
+FILMS_AS_DELIMITED_TEXT_SQL = """
+WITH l AS (
+  SELECT coalesce(CAST(movieid AS VARCHAR), '') || '::' || coalesce(moviename, '') || '::'
+         || coalesce(movietype, '') AS line
+  FROM films
+), p AS (SELECT string_split(line, '::') AS f FROM l)
+SELECT TRY_CAST(nullif(f[1], '') AS BIGINT) AS movieid, nullif(f[2], '') AS moviename,
+       nullif(f[3], '') AS movietype
+FROM p
+"""

@@ -40,9 +40,11 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = "::")
 def register_delimited_table(spark: SparkSession, database: str, name: str,
                              schema: str, location: str, sep: str = "::") -> DataFrame:
     """Create ``database`` if missing and register ``database.name`` over the
-    text folder ``location`` with a declared schema.  The table is external:
-    dropping it leaves the files in place."""
+    text folder ``location`` with a declared schema, replacing an earlier
+    registration of that name.  The table is external: dropping it (here or
+    later) leaves the files in place."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     sep_sql = sep.replace("\\", "\\\\").replace("'", "\\'")
     loc_sql = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
