@@ -25,7 +25,8 @@ def _col(c) -> Column:
 
 def strip_bom(text) -> Column:
     """Drop one leading U+FEFF."""
-    return F.regexp_replace(_col(text), "^" + BOM, "")
+    t = _col(text)
+    return F.when(t.startswith(BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
 
 
 def whitespace_tokens(text) -> Column:
@@ -43,7 +44,7 @@ def split_drop_trailing(text, sep: str) -> Column:
     """
     t = _col(text)
     escaped = "\\" + sep if sep in r".$|()[]{}^?*+\\" else sep
-    stripped = F.regexp_replace(t, f"(?:{escaped})+$", "")
+    stripped = F.when(t.endswith(sep), F.regexp_replace(t, f"(?:{escaped})+$", "")).otherwise(t)
     return (F.when(t == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, escaped, -1)))

@@ -181,7 +181,7 @@ def run_inverted_index_job(spark: SparkSession, settings_path: str) -> None:
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "doc_files"))
+    return spread(read_table(spark, base_dir, "doc_files"), "path")
 
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -173,7 +173,7 @@ def write_traffic_totals(lines: DataFrame, path: str, parts: int = 2,
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "flow_lines"))
+    return spread(read_table(spark, base_dir, "flow_lines"), "log_file", "line_no")
 
 
 def run_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
