@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkworks.plans.cells import rejection_reason, resolve_cells
 from sparkworks.plans.text_index import word_tokens
 from sparkworks.plans.traffic import HOUR_MS, parse_flow_lines
-from sparkworks.streaming.keyed_table import batch_writer, read_keyed_table
+from sparkworks.streaming.keyed_table import batch_writer, create_keyed_table, read_keyed_table
 
 FLOW_LINES_SCHEMA = "log_file STRING, line_no BIGINT, line STRING"
 DOC_FILES_SCHEMA = "path STRING, content STRING"
@@ -54,6 +54,7 @@ def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int) -
 
 
 def _upsert(agg: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
+    create_keyed_table(agg.sparkSession, paths.table, agg.schema)
     writer = (agg.writeStream.outputMode("update").queryName(name)
               .option("checkpointLocation", f"{paths.checkpoint}/table")
               .foreachBatch(batch_writer(paths.table)))

@@ -22,12 +22,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkworks.operators import latest_per_key
 
 BATCH_COL = "_batch"
 
 
+def create_keyed_table(spark: SparkSession, table_path: str, schema: StructType) -> None:
+    """Make sure the table folder exists and carries its schema, so it can
+    be read before the first micro-batch commits (appending no rows changes
+    nothing for readers)."""
+    empty = spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(None).cast("bigint"))
+    empty.write.mode("append").parquet(table_path)
+
+
 def batch_writer(table_path: str):
     """A ``foreachBatch`` function appending a micro-batch's updated rows."""
     def write(updates: DataFrame, batch_id: int) -> None:
