@@ -70,3 +70,13 @@ def null_if_empty(text) -> Column:
 def first_line(text) -> Column:
     """Text up to, not including, the first LF or CR."""
     return F.regexp_extract(_col(text), r"^[^\r\n]*", 0)
+
+
+def utf8_bytes(text) -> Column:
+    """Text encoded as UTF-8 bytes (cell values travel as bytes)."""
+    return F.encode(_col(text), "UTF-8")
+
+
+def utf8_text(data) -> Column:
+    """UTF-8 bytes decoded back to text."""
+    return F.decode(_col(data), "UTF-8")

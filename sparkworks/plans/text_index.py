@@ -30,7 +30,7 @@ from sparkworks.functions.text import (first_line, is_blank, split_drop_trailing
                                        strip_bom, whitespace_tokens)
 from sparkworks.operators import spread, top_k
 from sparkworks.sources.tables import read_table
-from sparkworks.sources.text import scan_whole_files, write_text_lines
+from sparkworks.sources.text import write_text_lines
 
 
 def base_name(path) -> F.Column:
@@ -145,10 +145,16 @@ def word_count_lines(docs: DataFrame) -> DataFrame:
         F.concat_ws("\t", F.col("word"), F.col("n").cast("string")).alias("line"))
 
 
+def _every_file(spark: SparkSession, folder: str) -> DataFrame:
+    from sparkworks.plans.transfer import scan_all_files
+    return scan_all_files(spark, folder)
+
+
 def run_word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Count words of every file in ``input_dir``; write ``word<TAB>n``
-    lines to ``output_dir``, which must not exist."""
-    write_text_lines(word_count_lines(scan_whole_files(spark, input_dir)), output_dir)
+    """Count words of every file below ``input_dir`` (hidden and empty files
+    included); write ``word<TAB>n`` lines to ``output_dir``, which must not
+    exist."""
+    write_text_lines(word_count_lines(_every_file(spark, input_dir)), output_dir)
 
 
 def read_settings(spark: SparkSession, settings_path: str) -> dict:
@@ -169,7 +175,7 @@ def run_inverted_index_job(spark: SparkSession, settings_path: str) -> None:
     writes one ``word:(doc,tf),...`` line per word to ``output``, which
     must not exist."""
     settings = read_settings(spark, settings_path)
-    docs = scan_whole_files(spark, settings["input"])
+    docs = _every_file(spark, settings["input"])
     tokens = docs.select(base_name("path").alias("doc"),
                          F.explode(split_drop_trailing(F.col("content"),
                                                        settings["delimiter"])).alias("word"))

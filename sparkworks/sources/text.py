@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_path_text() -> "F.Column":
+    """The scanned file's path as plain text.  Spark reports it
+    percent-encoded; '+' is protected so that decoding keeps it."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``: (file, line).
 
@@ -16,15 +22,16 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     across tasks.
     """
     return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+            .select(file_path_text().alias("file"), F.col("value").alias("line")))
 
 
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: (path, content).  Hidden files and
-    names starting with '_' are skipped by Spark's file index."""
+    """One row per file under ``path``: (path, content).  Spark's file
+    index skips names starting with '_' or '.' and whole-text mode yields no
+    row for an empty file; use ``transfer.scan_all_files`` to read every
+    file."""
     return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("path"),
-                    F.col("value").alias("content")))
+            .select(file_path_text().alias("path"), F.col("value").alias("content")))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = "::") -> DataFrame:
