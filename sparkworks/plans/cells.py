@@ -13,7 +13,8 @@ The state after any set of mutations needs no sort and no per-row replay:
 * each row's last valid delete is a tombstone (``max`` over seq);
 * a cell survives when its last put is later than its row's tombstone.
 
-Both are hash aggregates with map-side partial results, so a row key that
+Both are aggregates with map-side partial results (``max_by`` over a string
+value is sort-based, which spills instead of failing), so a row key that
 receives a large share of the log is reduced inside each task.  After the
 reduction the tombstone join has one row per row key on the right side and
 one per cell on the left.  Max-based merging is commutative and idempotent:
@@ -28,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.sources.catalog import ensure_database, sql_text
 from sparkworks.sources.tables import read_table
 from sparkworks.session import work_dir
 
@@ -139,14 +141,14 @@ def _ident(namespace: str, name: str) -> str:
 
 
 def create_cell_table(spark: SparkSession, namespace: str, name: str, location: str,
-                      families: Sequence[str] = DECLARED_FAMILIES) -> None:
+                      families: Sequence[str] = DECLARED_FAMILIES,
+                      namespace_location: str | None = None) -> None:
     """Create the namespace if missing and the table with its declared
     families; an existing table is left alone."""
-    loc = location.replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    ensure_database(spark, namespace, namespace_location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(namespace, name)} ({CELL_SCHEMA}) "
-              f"USING parquet LOCATION '{loc}' "
-              f"TBLPROPERTIES ('cell.families' = '{','.join(families)}')")
+              f"USING parquet LOCATION {sql_text(location)} "
+              f"TBLPROPERTIES ('cell.families' = {sql_text(','.join(families))})")
 
 
 def table_families(spark: SparkSession, namespace: str, name: str) -> tuple[str, ...]:
@@ -156,18 +158,22 @@ def table_families(spark: SparkSession, namespace: str, name: str) -> tuple[str,
 
 
 def write_cell_state(spark: SparkSession, namespace: str, name: str,
-                     mutations: DataFrame) -> DataFrame:
-    """Apply ``mutations`` to the stored table and replace its contents.
-
-    The new state is first written to a fresh folder below the checkpoint
-    root (so the write never reads the files it replaces), then inserted.
+                     mutations: DataFrame, location: str | None = None) -> DataFrame:
+    """Apply ``mutations`` to the stored table and make the result its new
+    state.
+
+    The new state is written to a new folder (``location``, or a fresh one
+    below the checkpoint root) and the table is pointed at it.  Nothing is
+    overwritten or deleted: readers see either the old or the new state, and
+    earlier states stay readable at their folders.
     """
     ident = _ident(namespace, name)
     families = table_families(spark, namespace, name)
     state = apply_mutations(mutations, base=spark.table(ident), families=families)
-    staged = work_dir(spark, "cell-state")
-    state.write.parquet(staged)
-    spark.read.parquet(staged).select(*CELL_COLUMNS).write.insertInto(ident, overwrite=True)
+    target = location or work_dir(spark, "cell-state")
+    state.select(*CELL_COLUMNS).write.mode("errorifexists").parquet(target)
+    spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_text(target)}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(ident)
 
 
@@ -216,14 +222,16 @@ def run_cells_family_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_cells_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the table (twice: the second call changes nothing), load the
-    whole mutation log into it, drop it (twice) and return the files it
-    left behind, which an external table keeps."""
+    whole mutation log into it, drop it (twice) and return the state files
+    it left behind, which an external table keeps."""
     namespace, name = "school", "students"
     location = work_dir(spark, "cell-table")
+    state_location = work_dir(spark, "cell-state")
+    home = work_dir(spark, "school-namespace")
     drop_cell_table(spark, namespace, name)
-    create_cell_table(spark, namespace, name, location)
-    create_cell_table(spark, namespace, name, location)
-    write_cell_state(spark, namespace, name, _log(spark, base_dir))
+    create_cell_table(spark, namespace, name, location, namespace_location=home)
+    create_cell_table(spark, namespace, name, location, namespace_location=home)
+    write_cell_state(spark, namespace, name, _log(spark, base_dir), location=state_location)
     drop_cell_table(spark, namespace, name)
     drop_cell_table(spark, namespace, name)
-    return spark.read.schema(CELL_SCHEMA).parquet(location)
+    return spark.read.schema(CELL_SCHEMA).parquet(state_location)

@@ -258,15 +258,15 @@ RATING_TABLE_SCHEMAS = {
 }
 
 
-def register_rating_tables(spark: SparkSession, database: str,
-                           locations: dict[str, str]) -> dict[str, DataFrame]:
+def register_rating_tables(spark: SparkSession, database: str, locations: dict[str, str],
+                           database_location: str | None = None) -> dict[str, DataFrame]:
     """Create ``database`` if missing and register each rating table over
     its text folder with its declared schema ('::' between fields, no
     quoting).  Fields past the declared ones are dropped; empty, missing and
     malformed fields read as null.  The tables are external: dropping one
     keeps its files."""
     return {name: register_delimited_table(spark, database, name, RATING_TABLE_SCHEMAS[name],
-                                           path, sep="::")
+                                           path, sep="::", database_location=database_location)
             for name, path in locations.items()}
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.sources.catalog import ensure_database, sql_text
+
 
 def file_path_text() -> "F.Column":
     """The scanned file's path as plain text.  Spark reports it
@@ -45,19 +47,18 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = "::")
 
 
 def register_delimited_table(spark: SparkSession, database: str, name: str,
-                             schema: str, location: str, sep: str = "::") -> DataFrame:
+                             schema: str, location: str, sep: str = "::",
+                             database_location: str | None = None) -> DataFrame:
     """Create ``database`` if missing and register ``database.name`` over the
     text folder ``location`` with a declared schema, replacing an earlier
     registration of that name.  The table is external: dropping it (here or
     later) leaves the files in place."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database, database_location)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    sep_sql = sep.replace("\\", "\\\\").replace("'", "\\'")
-    loc_sql = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({schema}) USING csv "
-        f"OPTIONS (sep '{sep_sql}', quote '', header 'false', mode 'PERMISSIVE') "
-        f"LOCATION '{loc_sql}'")
+        f"CREATE TABLE `{database}`.`{name}` ({schema}) USING csv "
+        f"OPTIONS (sep {sql_text(sep)}, quote '', header 'false', mode 'PERMISSIVE') "
+        f"LOCATION {sql_text(location)}")
     return spark.table(f"`{database}`.`{name}`")
 
 
