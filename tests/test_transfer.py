@@ -74,3 +74,10 @@ def test_destination_inside_source_is_refused(spark, tmp_path):
     src, _ = _tree(tmp_path)
     with pytest.raises(ValueError):
         T.copy_tree(spark, src, src + "/inner")
+
+
+def test_small_budget_needs_rounds_but_lists_the_same(spark, tmp_path):
+    src, _ = _tree(tmp_path)
+    full = sorted(tuple(r) for r in T.list_tree(spark, [src]).collect())
+    tiny = sorted(tuple(r) for r in T.list_tree(spark, [src], budget=1).collect())
+    assert full == tiny and len(full) == 10
