@@ -142,3 +142,7 @@ SELECT TRY_CAST(nullif(f[1], '') AS BIGINT) AS movieid, nullif(f[2], '') AS movi
        nullif(f[3], '') AS movietype
 FROM p
 """
+
+MOVIE_RATINGS_SQL = """
+SELECT movieid, count(*) AS ratings, avg(rate) AS avg_rating FROM film_ratings GROUP BY movieid
+"""
