@@ -132,6 +132,15 @@ def manifest_exclude(current: DataFrame, folder: str, pattern: str) -> DataFrame
     return current.where((F.col("parent") == F.lit(folder)) & ~F.col("path").contains(marker)).select("path")
 
 
+def manifest_siblings(current: DataFrame, path: str) -> DataFrame:
+    """Entries sharing ``path``'s parent, ``path`` itself excluded; a path
+    given with a trailing '/' names a folder's inside and has none."""
+    if path.endswith("/") and strip_trailing_slash_text(path) != path:
+        return current.where(F.lit(False)).select("path")
+    parent = path.rsplit("/", 1)[0]
+    return current.where((F.col("parent") == F.lit(parent)) & (F.col("path") != F.lit(path))).select("path")
+
+
 def folder_sizes(current: DataFrame) -> DataFrame:
     """Total bytes and count of the direct children of every parent."""
     size = F.when(F.col("is_dir"), F.lit(0)).otherwise(F.col("size"))

@@ -56,3 +56,15 @@ def test_small_tree(spark):
     assert diff["/b/src/sub"] == "new"
     sizes = {r.dir: (r.files, r.bytes) for r in M.tree_sizes(cur).collect()}
     assert sizes["/a/src"] == (3, 7 + 3 + 64) and sizes["/a/src/sub"] == (1, 3)
+
+
+def test_siblings_and_patterns(spark):
+    import datetime as dt
+    t0 = dt.datetime(2022, 1, 1)
+    rows = [(f"/d/{n}", "/d", False, False, 1, 1, t0) for n in ["a-0000", "b-0001", "c-0000x"]]
+    cur = M.current_listing(spark.createDataFrame(rows, LISTING))
+    match = {r.path for r in M.manifest_match(cur, "/d", "*-0000*").collect()}
+    rest = {r.path for r in M.manifest_exclude(cur, "/d/", "*-0000*").collect()}
+    assert match == {"/d/a-0000", "/d/c-0000x"} and rest == {"/d/b-0001"}
+    assert {r.path for r in M.manifest_siblings(cur, "/d/a-0000").collect()} == {"/d/b-0001", "/d/c-0000x"}
+    assert M.manifest_siblings(cur, "/d/").count() == 0
