@@ -34,7 +34,7 @@ from sparkworks.operators import mean_of, mean_parts, merged_mean_parts, top_k
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import register_delimited_table
 
-# Movies of the fixed-list average query (the original job's literal list).
+# Movies of the fixed-list average query.
 DEFAULT_ITEM_IDS = (745, 750, 904, 905, 1094, 1236, 1256, 1279, 2064, 2997)
 
 

@@ -2,7 +2,7 @@
 
 Input: one row per file, ``(path, content)``.
 
-Two tokenisers, each the one its job has always used:
+Two tokenisers, one per job:
 
 * word counts split on runs of space, tab, LF, CR and form feed after
   dropping one leading U+FEFF (:func:`~sparkworks.functions.text.whitespace_tokens`);
