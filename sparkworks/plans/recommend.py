@@ -33,6 +33,14 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
             .groupBy("userid", "movieid").agg(F.avg("rate").alias("rate")))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back:
+    the several model fits then share one computation, and a lost executor
+    does not send them back to the raw ratings."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def split_pairs(pairs: DataFrame, test_percent: int = 10, seed: int = 42):
     """(train, test) by a seeded hash of the pair."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), "userid", "movieid"), F.lit(100))
@@ -93,7 +101,7 @@ def rating_model_eval(spark: SparkSession, ratings: DataFrame, test_percent: int
                       seed: int = 42, rank: int = 8, reg: float | None = None) -> DataFrame:
     """Held-out RMSE of the model against the per-movie-mean baseline.
     Without ``reg`` the regularisation is chosen on a validation split."""
-    train, test = split_pairs(rated_pairs(ratings), test_percent, seed)
+    train, test = split_pairs(_stored(rated_pairs(ratings)), test_percent, seed)
     if reg is None:
         reg = choose_reg(spark, train, rank=rank, seed=seed)
     means, model = fit_residual_model(spark, train, rank=rank, reg=reg, seed=seed)
@@ -109,7 +117,7 @@ def rating_model_eval(spark: SparkSession, ratings: DataFrame, test_percent: int
 def movie_recommendations(spark: SparkSession, ratings: DataFrame, k: int = 10,
                           light_limit: int = 50, seed: int = 42) -> DataFrame:
     """Top ``k`` unrated movies per viewer: (userid, rank, movieid, score)."""
-    pairs = rated_pairs(ratings)
+    pairs = _stored(rated_pairs(ratings))
     means, model = fit_residual_model(spark, pairs, seed=seed)
     seen = ratings.select("userid", "movieid").distinct()
     per_user = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("n_rated"))
