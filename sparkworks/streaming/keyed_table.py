@@ -11,9 +11,9 @@ a replay appends rows identical to the ones a failed attempt may have left,
 and picking any row of the largest batch gives the same answer.  Nothing is
 ever overwritten or deleted.
 
-Why it scales: a micro-batch writes only the keys it changed, and reading
-the table is one hash aggregate with map-side partial results.  A
-:func:`compact` pass folds the log into one row per key for faster reads.
+Why it scales: a micro-batch writes only the keys it changed, into a
+bounded number of files, and reading the table is one aggregate with
+map-side partial results.
 """
 
 from __future__ import annotations
@@ -37,10 +37,16 @@ def create_keyed_table(spark: SparkSession, table_path: str, schema: StructType)
     empty.write.mode("append").parquet(table_path)
 
 
-def batch_writer(table_path: str):
-    """A ``foreachBatch`` function appending a micro-batch's updated rows."""
+def batch_writer(table_path: str, files_per_batch: int = 4):
+    """A ``foreachBatch`` function appending a micro-batch's updated rows.
+
+    The changed rows are shuffled into ``files_per_batch`` files so the
+    table grows by a bounded number of files per batch, while the stateful
+    stage before it keeps all of its partitions.
+    """
     def write(updates: DataFrame, batch_id: int) -> None:
         (updates.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+         .repartition(files_per_batch)
          .write.mode("append").parquet(table_path))
     return write
 
@@ -50,12 +56,3 @@ def read_keyed_table(spark: SparkSession, table_path: str, schema: str,
     """Current rows of a keyed table written by :func:`batch_writer`."""
     log = spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").parquet(table_path)
     return latest_per_key(log, list(keys), [F.col(BATCH_COL)]).drop(BATCH_COL)
-
-
-def compact(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str],
-            target_path: str) -> DataFrame:
-    """Write the current rows as a new table at ``target_path`` (one row
-    per key, batch id kept so that later updates still win) and return it."""
-    log = spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").parquet(table_path)
-    latest_per_key(log, list(keys), [F.col(BATCH_COL)]).write.mode("errorifexists").parquet(target_path)
-    return spark.read.parquet(target_path).drop(BATCH_COL)
