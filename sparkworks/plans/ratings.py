@@ -64,9 +64,11 @@ def top_rated_titles(ratings: DataFrame, viewers: DataFrame, films: DataFrame,
                      sex: str = "M", more_than: int = 50, k: int = 10) -> DataFrame:
     """Best-rated titles among viewers of one sex, keeping titles with more
     than ``more_than`` such ratings; best mean first, ties by title."""
-    per_movie = (ratings.select("userid", "movieid", "rate")
-                 .join(_viewer_ids(viewers, sex), "userid")
-                 .groupBy("movieid").agg(*mean_parts("rate")))
+    # One row per (viewer, movie) before the viewer join: a viewer's rows
+    # are then bounded by the number of films, however many ratings they gave.
+    per_pair = ratings.groupBy("userid", "movieid").agg(*mean_parts("rate"))
+    per_movie = (per_pair.join(_viewer_ids(viewers, sex), "userid")
+                 .groupBy("movieid").agg(*merged_mean_parts()))
     per_title = (per_movie.join(_titles(films), "movieid")
                  .groupBy("title").agg(*merged_mean_parts())
                  .where(F.col("rows") > F.lit(more_than))
@@ -213,16 +215,22 @@ def orphan_ratings(ratings: DataFrame, viewers: DataFrame,
                    films: DataFrame) -> DataFrame:
     """Rating rows naming an unknown viewer or movie, with flags saying which.
 
-    Each dimension is reduced to its distinct keys, so the left joins never
-    multiply rating rows.
+    The unknown ids are found on distinct ids first (an anti join of two
+    reduced sides); the raw ratings are then joined only to those sets,
+    which are usually small enough to broadcast at runtime and hold one row
+    per id, so rating rows are never multiplied.
     """
-    known_users = _viewer_ids(viewers).distinct().withColumn("_user", F.lit(True))
-    known_movies = films.select("movieid").distinct().withColumn("_movie", F.lit(True))
-    flagged = (ratings.join(known_users, "userid", "left")
-               .join(known_movies, "movieid", "left")
+    unknown_users = (ratings.select("userid").distinct()
+                     .join(_viewer_ids(viewers).distinct(), "userid", "left_anti")
+                     .withColumn("missing_user", F.lit(True)))
+    unknown_movies = (ratings.select("movieid").distinct()
+                      .join(films.select("movieid").distinct(), "movieid", "left_anti")
+                      .withColumn("missing_movie", F.lit(True)))
+    flagged = (ratings.join(unknown_users, "userid", "left")
+               .join(unknown_movies, "movieid", "left")
                .select("userid", "movieid", "rate", "times",
-                       F.col("_user").isNull().alias("missing_user"),
-                       F.col("_movie").isNull().alias("missing_movie")))
+                       F.coalesce("missing_user", F.lit(False)).alias("missing_user"),
+                       F.coalesce("missing_movie", F.lit(False)).alias("missing_movie")))
     return flagged.where(F.col("missing_user") | F.col("missing_movie"))
 
 
