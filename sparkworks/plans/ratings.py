@@ -118,25 +118,28 @@ def avg_rating_for_items(ratings: DataFrame, films: DataFrame,
             .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("title").asc_nulls_last()))
 
 
-def _favourite_ratings(ratings: DataFrame, viewers: DataFrame, sex: str,
-                       k: int) -> DataFrame:
+def _favourites(ratings: DataFrame, viewers: DataFrame, films: DataFrame, sex: str,
+                k: int) -> tuple[DataFrame, DataFrame]:
     """All rating rows of the movies in the top ``k`` of the most active
-    viewer of one sex.  Both intermediate sides are bounded (one viewer,
-    at most k movie ids), so they are broadcast."""
+    viewer of one sex, and the titles of just those movies.  The chosen
+    viewer (one row) and movie ids (at most k) are bounded, so they are
+    broadcast; the films side is cut to those ids before its join."""
     chosen = most_active_user(ratings, viewers, sex).select(
         F.col("user_id").alias("userid"))
-    favourites = user_top_items(ratings, chosen, k).select(
-        F.col("item_id").alias("movieid")).distinct()
-    return ratings.join(F.broadcast(favourites), "movieid", "left_semi")
+    favourites = F.broadcast(user_top_items(ratings, chosen, k).select(
+        F.col("item_id").alias("movieid")).distinct())
+    rows = ratings.join(favourites, "movieid", "left_semi")
+    titles = _titles(films).join(favourites, "movieid", "left_semi")
+    return rows, titles
 
 
 def top_user_favourites_avg(ratings: DataFrame, viewers: DataFrame,
                             films: DataFrame, sex: str = "F", k: int = 10) -> DataFrame:
     """Most active viewer of one sex, that viewer's top ``k`` movies, and
     their mean rating over all viewers per title.  No order."""
-    per_movie = (_favourite_ratings(ratings, viewers, sex, k)
-                 .groupBy("movieid").agg(*mean_parts("rate")))
-    return (per_movie.join(_titles(films), "movieid")
+    rows, titles = _favourites(ratings, viewers, films, sex, k)
+    per_movie = rows.groupBy("movieid").agg(*mean_parts("rate"))
+    return (per_movie.join(titles, "movieid")
             .groupBy("title").agg(*merged_mean_parts())
             .select("title", mean_of().alias("avg_rating")))
 
@@ -145,8 +148,8 @@ def top_user_favourites_rows(ratings: DataFrame, viewers: DataFrame,
                              films: DataFrame, sex: str = "F", k: int = 10) -> DataFrame:
     """Same selection as :func:`top_user_favourites_avg`, one title per
     joined rating row, repeats kept."""
-    return (_favourite_ratings(ratings, viewers, sex, k).select("movieid")
-            .join(_titles(films), "movieid").select("title"))
+    rows, titles = _favourites(ratings, viewers, films, sex, k)
+    return rows.select("movieid").join(titles, "movieid").select("title")
 
 
 def movie_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
