@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkworks.plans.cells import rejection_reason, resolve_cells
 from sparkworks.plans.text_index import word_tokens
-from sparkworks.plans.traffic import HOUR_MS, parse_flow_lines
+from sparkworks.plans.traffic import parse_flow_lines
 from sparkworks.streaming.keyed_table import batch_writer, create_keyed_table, read_keyed_table
 
 FLOW_LINES_SCHEMA = "log_file STRING, line_no BIGINT, line STRING"

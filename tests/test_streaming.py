@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sparkworks.plans import cells as C
 from sparkworks.plans import traffic as T

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkworks.functions.text import split_drop_trailing, whitespace_tokens
 from sparkworks.plans import text_index as X

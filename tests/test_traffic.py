@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkworks.plans import traffic as T
 from sparkworks.plans import traffic_sql as S
