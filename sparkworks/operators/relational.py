@@ -88,7 +88,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     columns when none are given), which needs no pre-sort to stay
     deterministic under retries, unlike round-robin placement.  Call it on a
     plain scan so that counting its partitions runs nothing."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan.
+        return df
+    if partitions < target:
         return df.repartition(target, *(keys or df.columns))
     return df
