@@ -39,8 +39,14 @@ def base_name(path) -> F.Column:
 
 
 def word_tokens(docs: DataFrame, content: str = "content") -> DataFrame:
-    """One row per whitespace token: (path, word)."""
-    return docs.select("path", F.explode(whitespace_tokens(strip_bom(content))).alias("word"))
+    """One row per whitespace token: (path, word).
+
+    The content is cut into lines first; LF is a separator, so no token
+    crosses a cut, and no single array has to hold a whole long file's
+    tokens.
+    """
+    lines = docs.select("path", F.explode(F.split(strip_bom(content), "\n", -1)).alias("_line"))
+    return lines.select("path", F.explode(whitespace_tokens("_line")).alias("word"))
 
 
 def index_tokens(docs: DataFrame, content: str = "content") -> DataFrame:
