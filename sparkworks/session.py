@@ -18,8 +18,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job in this library is written for: adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast conversion), UTC
-# session time, and no web UI.
+# session time, no web UI, and a RocksDB state store so streaming state
+# lives off the JVM heap and can grow past executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
