@@ -32,6 +32,7 @@ def test_list_tree_skips_links(spark, tmp_path):
     assert rows[src + "/sub/deep/b c+d.bin"].size == 10240
     assert rows[src + "/sub"].is_dir and rows[src + "/sub"].size == 0
     assert rows[src + "/sub/deep"].parent == src + "/sub"
+    assert rows[src + "/a.txt"].kind == "file" and rows[src + "/sub"].kind == "dir"
 
 
 def test_copy_tree_byte_for_byte(spark, tmp_path):
