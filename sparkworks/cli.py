@@ -2,10 +2,12 @@
 ``python -m sparkworks``.
 
     python -m sparkworks traffic-totals LOGS_DIR OUT_DIR [--parts 2] [--on-bad drop|fail]
+                                        [--quarantine DIR]
     python -m sparkworks word-count DOCS_DIR OUT_DIR
     python -m sparkworks inverted-index SETTINGS_JSON
     python -m sparkworks merge-files DOCS_DIR OUT_DIR [--parts 8]
     python -m sparkworks copy-tree SRC DST [--tasks 8] [--ignore-errors]
+    python -m sparkworks cells-apply NAMESPACE.TABLE LOG_PARQUET TABLE_DIR [--quarantine DIR]
 
 Output folders must not exist.  The session comes from ``spark-submit`` or
 is created with the recommended settings.
@@ -27,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("output")
     t.add_argument("--parts", type=int, default=2)
     t.add_argument("--on-bad", choices=["drop", "fail"], default="drop")
+    t.add_argument("--quarantine", help="new folder for lines that are not counted")
     w = sub.add_parser("word-count", help="count whitespace tokens of every file")
     w.add_argument("input")
     w.add_argument("output")
@@ -41,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("dst")
     c.add_argument("--tasks", type=int, default=8)
     c.add_argument("--ignore-errors", action="store_true")
+    k = sub.add_parser("cells-apply", help="apply a mutation log to a stored cell table")
+    k.add_argument("table", help="NAMESPACE.TABLE")
+    k.add_argument("log", help="parquet folder of mutations")
+    k.add_argument("location", help="folder of the table when it is created")
+    k.add_argument("--quarantine", help="new folder for refused mutations")
     return p
 
 
@@ -52,8 +60,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.job == "traffic-totals":
         from sparkworks.plans.traffic import write_traffic_totals
         from sparkworks.sources.text import scan_text_lines
-        write_traffic_totals(scan_text_lines(spark, args.input), args.output,
-                             parts=args.parts, on_bad=args.on_bad)
+        lines = scan_text_lines(spark, args.input)
+        write_traffic_totals(lines, args.output, parts=args.parts, on_bad=args.on_bad)
+        if args.quarantine:
+            from pyspark.sql import functions as F
+            from sparkworks.plans.traffic import traffic_bad_lines
+            from sparkworks.sources.text import write_quarantine
+            numbered = lines.select(F.col("file").alias("log_file"), F.lit(None).cast("bigint").alias("line_no"), "line")
+            write_quarantine(traffic_bad_lines(numbered), args.quarantine)
     elif args.job == "word-count":
         from sparkworks.plans.text_index import run_word_count_job
         run_word_count_job(spark, args.input, args.output)
@@ -64,6 +78,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from sparkworks.plans.text_index import merge_files
         from sparkworks.plans.transfer import scan_all_files
         merge_files(scan_all_files(spark, args.input), args.output, parts=args.parts)
+    elif args.job == "cells-apply":
+        from sparkworks.plans.cells import apply_mutation_log
+        namespace, name = args.table.split(".", 1)
+        table = apply_mutation_log(spark, namespace, name, spark.read.parquet(args.log),
+                                   args.location, quarantine=args.quarantine)
+        print(f"cells\t{table.count()}")
     elif args.job == "copy-tree":
         from sparkworks.plans.transfer import copy_report_summary, copy_tree
         report = copy_tree(spark, args.src, args.dst, num_tasks=args.tasks,

@@ -177,6 +177,21 @@ def write_cell_state(spark: SparkSession, namespace: str, name: str,
     return spark.table(ident)
 
 
+def apply_mutation_log(spark: SparkSession, namespace: str, name: str, mutations: DataFrame,
+                       table_location: str, state_location: str | None = None,
+                       quarantine: str | None = None,
+                       families: Sequence[str] = DECLARED_FAMILIES) -> DataFrame:
+    """The whole bulk-update job: create the namespace and table if missing,
+    write refused mutations to ``quarantine`` (a new folder), apply the
+    rest in seq order (redeliveries once) and make the result the table's
+    new state.  Returns the table."""
+    create_cell_table(spark, namespace, name, table_location, families)
+    declared = table_families(spark, namespace, name)
+    if quarantine:
+        rejected_mutations(mutations, declared).write.mode("errorifexists").parquet(quarantine)
+    return write_cell_state(spark, namespace, name, mutations, location=state_location)
+
+
 def drop_cell_table(spark: SparkSession, namespace: str, name: str) -> None:
     """Drop the table if it exists; the namespace stays."""
     spark.sql(f"DROP TABLE IF EXISTS {_ident(namespace, name)}")
