@@ -245,3 +245,34 @@ def run_largest_file_per_folder(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     return path_parts(_current(spark, base_dir), SOURCE_ROOT)
+
+
+# ---------------------------------------------------------------------------
+# Single path and join operators over the stored listing.
+
+def run_join_full_outer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source and destination entries paired on the destination path,
+    unmatched rows of both kept."""
+    return run_copy_diff(spark, base_dir)
+
+
+def run_max_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_largest_file_per_folder(spark, base_dir)
+
+
+def run_path_qualify(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheme-less forms of every path qualified again against a default
+    file system and working folder."""
+    from sparkworks.functions.paths import qualify
+    cur = _current(spark, base_dir)
+    bare = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*", "")
+    return cur.select("path", qualify(bare, "hdfs://namenode.example.invalid:8020", "/user/jobs")
+                      .alias("qualified"))
+
+
+def run_path_rebase(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_plan_copy(spark, base_dir).select("src", "dst")
+
+
+def run_path_is_under(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_path_parts(spark, base_dir).select("path", "under_source")

@@ -99,3 +99,11 @@ SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(p
          OR starts_with(path, 'hdfs://namenode.example.invalid:8020/data/src/') AS under_source
 FROM cur
 """
+
+PATH_REBASE_SQL = CURRENT_CTE + "SELECT src, dst FROM plan"
+
+PATH_IS_UNDER_SQL = CURRENT_CTE + """
+SELECT path, path = 'hdfs://namenode.example.invalid:8020/data/src'
+         OR starts_with(path, 'hdfs://namenode.example.invalid:8020/data/src/') AS under_source
+FROM cur
+"""

@@ -368,3 +368,95 @@ def run_median_rating_per_movie_approx(spark: SparkSession, base_dir: str) -> Da
 
 def run_raters_per_movie_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return raters_per_movie_approx(read_table(spark, base_dir, "film_ratings"))
+
+
+# ---------------------------------------------------------------------------
+# Single relational operators over the stored rating tables.
+
+def run_project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column list with aliases and a computed column."""
+    r = read_table(spark, base_dir, "film_ratings")
+    return r.select(F.col("userid").alias("user_id"), F.col("movieid").alias("item_id"),
+                    "rate", (F.col("rate") * F.lit(2)).alias("rate_x2"))
+
+
+def run_filter_equals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equality filters with a number and with a string."""
+    r, v, _ = _load(spark, base_dir)
+    return (r.where(F.col("movieid") == F.lit(2116)).select("userid", "rate")
+            .unionByName(r.join(_viewer_ids(v, "F"), "userid").select("userid", "rate")))
+
+
+def run_filter_in_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "film_ratings").where(
+        F.col("movieid").isin(list(DEFAULT_ITEM_IDS)))
+
+
+def run_join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings with their viewer, joining a bigint key to an int key."""
+    r, v, f = _load(spark, base_dir)
+    return r.join(v.withColumn("userid", F.col("userid").cast("bigint")), "userid")
+
+
+def run_join_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    r, v, f = _load(spark, base_dir)
+    return (r.join(v.withColumn("userid", F.col("userid").cast("bigint")), "userid")
+            .join(f, "movieid"))
+
+
+def run_join_semi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings of films that exist (an uncorrelated IN subquery)."""
+    r, _, f = _load(spark, base_dir)
+    return r.join(f.select("movieid"), "movieid", "left_semi").select(*r.columns)
+
+
+def run_count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "film_ratings").groupBy("userid").count()
+
+
+def run_avg_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "film_ratings").groupBy("movieid").agg(
+        F.avg("rate").alias("avg_rating"))
+
+
+def run_aggregate_having(spark: SparkSession, base_dir: str) -> DataFrame:
+    return (read_table(spark, base_dir, "film_ratings").groupBy("movieid")
+            .agg(F.avg("rate").alias("avg_rating"), F.count(F.lit(1)).alias("total"))
+            .where(F.col("total") > F.lit(50)))
+
+
+def run_distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "film_ratings").select("userid", "movieid").distinct()
+
+
+def run_collect_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted set of distinct movie ids per viewer."""
+    return (read_table(spark, base_dir, "film_ratings").groupBy("userid")
+            .agg(F.sort_array(F.collect_set("movieid")).alias("movieids")))
+
+
+def run_order_by(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total descending order on an aggregate, ties by key."""
+    return (read_table(spark, base_dir, "film_ratings").groupBy("movieid")
+            .agg(F.avg("rate").alias("avg_rating"))
+            .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("movieid")))
+
+
+def run_top_k_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 rows by a column that is not returned."""
+    r = read_table(spark, base_dir, "film_ratings")
+    return top_k(r, [F.col("rate").desc_nulls_last(), F.col("movieid"), F.col("userid")], 10).select(
+        "movieid")
+
+
+def run_top_k_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Global top 10 of an aggregate, and its argmax as k = 1."""
+    counts = read_table(spark, base_dir, "film_ratings").groupBy("movieid").count()
+    return top_k(counts, [F.col("count").desc(), F.col("movieid")], 10)
+
+
+def run_cte_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two named steps with limits, the second reading the first."""
+    r, v, _ = _load(spark, base_dir)
+    chosen = most_active_user(r, v, "F").select(F.col("user_id").alias("userid"))
+    return user_top_items(r, chosen, 10).select("item_id", "rate")

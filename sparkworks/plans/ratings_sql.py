@@ -146,3 +146,23 @@ FROM p
 MOVIE_RATINGS_SQL = """
 SELECT movieid, count(*) AS ratings, avg(rate) AS avg_rating FROM film_ratings GROUP BY movieid
 """
+
+COUNT_BY_KEY_SQL = "SELECT userid, count(*) AS count FROM film_ratings GROUP BY userid"
+
+AVG_BY_KEY_SQL = "SELECT movieid, avg(rate) AS avg_rating FROM film_ratings GROUP BY movieid"
+
+AGGREGATE_HAVING_SQL = """
+SELECT movieid, avg(rate) AS avg_rating, count(*) AS total FROM film_ratings
+GROUP BY movieid HAVING count(*) > 50
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT userid, movieid FROM film_ratings"
+
+JOIN_SEMI_SQL = """
+SELECT * FROM film_ratings WHERE movieid IN (SELECT movieid FROM films)
+"""
+
+TOP_K_SORTED_SQL = """
+SELECT movieid, count(*) AS count FROM film_ratings GROUP BY movieid
+ORDER BY count DESC, movieid LIMIT 10
+"""

@@ -51,3 +51,35 @@ def run_jobs_except(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_generated_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """As many ids as staff has rows (only the row count is read)."""
     return generated_ids(spark, read_table(spark, base_dir, "staff").count())
+
+
+def run_filter_nested_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict range through a derived table and an always-true conjunct;
+    Catalyst folds it to one pushed filter."""
+    staff = read_table(spark, base_dir, "staff")
+    inner = staff.where((F.col("sal") > F.lit(1000)) & F.lit(True)).select("name", "sal")
+    return inner.where(F.col("sal") < F.lit(2000)).select("name")
+
+
+def run_except_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_jobs_except(spark, base_dir)
+
+
+def run_range_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids 0..n-1 for n = staff rows."""
+    return spark.range(read_table(spark, base_dir, "staff").count())
+
+
+def run_arithmetic_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer addition, multiplication and a cast to double on every id."""
+    ids = run_range_source(spark, base_dir)
+    return ids.select("id", (F.col("id") + F.lit(1)).alias("next_id"),
+                      (F.col("id") * F.lit(3)).alias("tripled"),
+                      F.col("id").cast("double").alias("id2"))
+
+
+def run_concat_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strings joined with numbers: 'n-<id>' and '<name>/<deptno>'."""
+    staff = read_table(spark, base_dir, "staff")
+    return staff.select(F.concat(F.coalesce("name", F.lit("")), F.lit("/"),
+                                 F.col("deptno").cast("string")).alias("label"))

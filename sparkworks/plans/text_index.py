@@ -237,3 +237,44 @@ def run_merge_files(spark: SparkSession, base_dir: str) -> DataFrame:
     below the checkpoint root; returns the merged lines."""
     from sparkworks.session import work_dir
     return merge_files(_docs(spark, base_dir), work_dir(spark, "merged"), parts=8)
+
+
+# ---------------------------------------------------------------------------
+# Single text operators over the stored files.
+
+def run_explode_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per whitespace token with its file."""
+    return word_tokens(_docs(spark, base_dir))
+
+
+def run_collect_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inverted_index(_docs(spark, base_dir))
+
+
+def run_tokenize_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _docs(spark, base_dir).select("path", whitespace_tokens(strip_bom("content")).alias("tokens"))
+
+
+def run_split_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _docs(spark, base_dir).select("path", split_drop_trailing("content", " ").alias("tokens"))
+
+
+def run_format_array(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inverted_index_text(_docs(spark, base_dir))
+
+
+def run_utf8_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Content to UTF-8 bytes and back, with a flag that nothing changed."""
+    from sparkworks.functions.text import utf8_bytes, utf8_text
+    docs = _docs(spark, base_dir).select("path", "content", utf8_bytes("content").alias("data"))
+    back = utf8_text("data")
+    return docs.select("path", F.length("data").alias("bytes"), (back == F.col("content")).alias("same"))
+
+
+def run_sink_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the index lines to a new folder below the checkpoint root and
+    read the written text back line by line."""
+    from sparkworks.session import work_dir
+    out = work_dir(spark, "index-text")
+    write_text_lines(inverted_index_text(_docs(spark, base_dir)), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))

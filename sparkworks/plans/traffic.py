@@ -210,3 +210,52 @@ def run_traffic_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_traffic_totals_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic_totals_text(_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Single operators of the traffic job over the stored log lines.
+
+def run_filter_non_blank(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = _lines(spark, base_dir)
+    return lines.where(~is_blank(strip_bom("line")))
+
+
+def run_filter_min_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines with at least 10 tab-separated fields (trailing empties not counted)."""
+    lines = _lines(spark, base_dir)
+    return lines.where(F.size(split_drop_trailing(strip_bom("line"), "\t")) >= MIN_FIELDS)
+
+
+def run_project_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields 1, 8 and 9 of every line long enough to have them."""
+    fields = split_drop_trailing(strip_bom("line"), "\t")
+    return (_lines(spark, base_dir).select(fields.alias("f"))
+            .where(F.size("f") >= MIN_FIELDS)
+            .select(F.get("f", 1).alias("subscriber"), F.get("f", 8).alias("up_text"),
+                    F.get("f", 9).alias("down_text")))
+
+
+def run_parse_int(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte fields parsed strictly; a bad field gives null."""
+    return run_project_fields(spark, base_dir).select(
+        "subscriber", strict_long("up_text").alias("up"), strict_long("down_text").alias("down"))
+
+
+def run_sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Element-wise sum of the (up, down) vector per subscriber."""
+    return counted_lines(_lines(spark, base_dir)).groupBy("subscriber").agg(*_byte_sums())
+
+
+def run_partition_and_sort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals hash-placed in 2 partitions by subscriber, each sorted by it."""
+    return (traffic_totals(_lines(spark, base_dir)).repartition(2, "subscriber")
+            .sortWithinPartitions("subscriber"))
+
+
+def run_sink_key_value_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the totals as key/value text in 2 sorted parts to a new folder
+    below the checkpoint root and read the lines back."""
+    from sparkworks.session import work_dir
+    out = work_dir(spark, "traffic-text")
+    write_traffic_totals(_lines(spark, base_dir), out, parts=2)
+    return spark.read.text(out).select(F.col("value").alias("line"))

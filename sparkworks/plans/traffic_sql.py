@@ -79,3 +79,8 @@ SELECT subscriber || chr(9) || CAST(sum(up) AS BIGINT) || ' ' || CAST(sum(down)
        || ' ' || CAST(sum(up) + sum(down) AS BIGINT) AS line
 FROM counted GROUP BY subscriber
 """
+
+SUM_BY_KEY_SQL = PARSED_FLOW_LINES_CTE + """
+SELECT subscriber, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
+FROM counted GROUP BY subscriber
+"""
