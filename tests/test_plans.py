@@ -67,3 +67,10 @@ def test_columns_are_pruned(spark, sf001):
     assert "ReadSchema: struct<log_file:string,line_no:bigint,line:string>" in plan
     plan = _plan(ratings.run_rating_histogram(spark, sf001))
     assert "ReadSchema: struct<rate:double>" in plan
+
+
+def test_catalyst_folds_filters_and_rewrites_except(spark, sf001):
+    nested = staff.run_filter_nested_range(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert nested.count("Filter") == 1 and " true" not in nested
+    diff = staff.run_jobs_except(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in diff and "<=>" in diff and "Aggregate" in diff
