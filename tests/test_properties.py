@@ -116,3 +116,27 @@ def test_latest_per_key_and_top_k(spark, rows):
     assert got == want
     top = [tuple(r) for r in top_k(df, [F.col("a").desc(), F.col("b").asc(), F.col("k").asc(), F.col("v").asc()], 5).collect()]
     assert top == sorted(rows, key=lambda r: (-r[1], r[2], r[0], r[3]))[:5]
+
+
+# --- path expansion ----------------------------------------------------------
+
+paths = st.lists(st.lists(st.sampled_from(["a", "b c", "+", "é", "x.y"]), min_size=1, max_size=5)
+                 .map(lambda segs: "/root/" + "/".join(segs)), min_size=5, max_size=30)
+
+
+@SETTINGS
+@given(paths)
+def test_path_expansion_matches_reference(spark, items):
+    from sparkworks.functions.paths import ancestors, folders_between
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(items)], "i int, p string")
+    rows = df.select("i", ancestors("p").alias("anc"),
+                     folders_between("p", "/root", F.lit(False)).alias("up"),
+                     folders_between("p", "/root", F.lit(True)).alias("with_self")).collect()
+    for r in rows:
+        p = items[r.i]
+        cuts = [i for i, ch in enumerate(p) if ch == "/"]
+        assert r.anc == [p[:i] for i in cuts]
+        rel = p[len("/root/"):].split("/")
+        below = [("/root/" + "/".join(rel[:d]), d) for d in range(1, len(rel) + 1)]
+        assert [(x.dir, x.depth) for x in r.up] == below[:-1]
+        assert [(x.dir, x.depth) for x in r.with_self] == below

@@ -87,3 +87,12 @@ def test_path_helpers(spark):
     assert r.d == "/b/src/x/y"
     t = spark.createDataFrame([("héllo ✓",)], "t string").select(utf8_text(utf8_bytes("t")).alias("t")).first()
     assert t.t == "héllo ✓"
+
+
+def test_delimited_numbers_and_missing_fields(spark, tmp_path):
+    folder = tmp_path / "viewers"
+    folder.mkdir()
+    (folder / "part").write_text("1::F::25::3::01234\n2::M::35::7::12345-6789\n3:: M::::::\n4::f\n")
+    got = sorted(tuple(r) for r in S.scan_delimited(spark, str(folder), R.RATING_TABLE_SCHEMAS["viewers"]).collect())
+    assert got == [(1, "F", 25, 3, 1234), (2, "M", 35, 7, None), (3, " M", None, None, None),
+                   (4, "f", None, None, None)]
