@@ -341,6 +341,20 @@ def remove_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
     return joined.mapInArrow(_remove(["row", "n_bytes", "n_removed", "removed", "kept"]), schema)
 
 
+def without_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with repeated passages cut out of their texts and
+    ``n_chars``, where there is such a column, counted anew.  A character that
+    is cut in two goes as a whole, documents left without a word go too, and
+    null texts come back empty."""
+    whole = F.col("kept").cast("string")
+    cut = F.translate(F.make_valid_utf8(whole), "\uFFFD", "")
+    found = remove_passages(docs, length).select(
+        "row", "n_removed", F.when(F.col("n_removed") > 0, cut).otherwise(whole).alias("left"))
+    new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return (found.where((F.col("n_removed") == 0) | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
+
+
 def run_passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each stored document loses to repeated passages."""
     found = remove_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))

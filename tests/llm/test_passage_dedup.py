@@ -60,6 +60,17 @@ def test_stored_query_on_small_tables(spark, sf0001):
         assert (got[doc.doc_id].kept_sha256, got[doc.doc_id].n_spans) == (hashlib.sha256(kept).hexdigest(), runs)
 
 
+def test_documents_lose_passages_and_keep_their_columns(spark):
+    passage = "é" * 150
+    docs = spark.createDataFrame([(1, f"one {passage}a", 155, "x"), (2, f"two {passage}b", 155, "y"), (3, passage, 150, "z"),
+                                  (4, None, 0, "n"), (5, "clean \uFFFD", 7, "c")],
+                                 "doc_id long, text string, n_chars long, row string")
+    got = P.without_passages(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "onea", 4, "x"), (2, "twob", 4, "y"), (4, "", 0, "n"), (5, "clean \uFFFD", 7, "c")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert P.remove_passages(docs).count() == 0
