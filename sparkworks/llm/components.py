@@ -1,6 +1,6 @@
 """Connected components of a graph too large for one machine.
 
-Alternates two steps until nothing changes: every node links its larger
+Alternates two steps until every node hangs on its component's smallest: every node links its larger
 neighbours to the smallest node it knows, then every node links its smaller
 neighbours to the smallest of them.  Each step is a grouped minimum and a join,
 so a node with very many edges is split like any other skewed join key.
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from sparkworks.session import checkpoint_root
 
 
-def _signature(edges: DataFrame) -> tuple:
-    mixed = F.xxhash64("a", "b")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed % (1 << 30)), F.bit_xor(mixed)).collect()[0])
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge, and that to a node without any."""
+    both = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(1 << 40)))
+    ups = both.groupBy("node").agg(F.sum("up").alias("ups"))
+    return ups.where(F.col("ups") % (1 << 40) > F.when(F.col("ups") >= 1 << 40, 0).otherwise(1)).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ignored."""
     checkpoint_root(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while (now := _signature(edges)) != before:
-        before = now
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

@@ -193,13 +193,6 @@ class Search:
         return found[100 * overlap >= percent * (size + self.sizes[found] - overlap)]
 
 
-def _root(parent: np.ndarray, i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
 def _links(percent: int):
     """Links within one block: each class with the first one it hangs on to.
     Only classes marked ``seeks`` search, and links within one known component
@@ -209,12 +202,12 @@ def _links(percent: int):
         known, seeks = table.column("component").to_numpy(), table.column("seeks").to_pylist()
         sets = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
         search = Search(sets, sizes)
-        parent = np.unique(known, return_index=True)[1][np.unique(known, return_inverse=True)[1]]
+        label = np.unique(known, return_inverse=True)[1]
         for i in np.flatnonzero(seeks):
-            for j in search.partners(sets[i], int(sizes[i]), percent):
-                a, b = _root(parent, i), _root(parent, int(j))
-                parent[max(a, b)] = min(a, b)
-        roots = np.array([_root(parent, i) for i in range(len(ids))], np.int64)
+            met = np.unique(label[search.partners(sets[i], int(sizes[i]), percent)])
+            if len(met) > 1:
+                label[np.isin(label, met)] = met[0]
+        roots = np.unique(label, return_index=True)[1][np.unique(label, return_inverse=True)[1]]
         return pa.table({"a": ids, "b": ids[roots]})
     return run
 
