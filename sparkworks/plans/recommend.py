@@ -1,31 +1,33 @@
 """Low-rank rating model: held-out evaluation and top-k recommendations.
 
-The model is Spark MLlib's alternating least squares, fitted to what the
-per-movie mean leaves unexplained: prediction = movie mean + low-rank
-residual.  A well-regularised residual model therefore never does much worse
-than the mean alone, and does better wherever viewers and movies share
-structure.
+The model is Spark MLlib's alternating least squares, fitted to rates minus
+their global mean, so its prediction is the whole score and MLlib's ranking is
+the final one.  Ids are numbered densely first, since MLlib takes 32-bit ids.
 
 Ratings are reduced to one row per (viewer, movie) pair, the mean of its
 non-null rates, before anything else.  The held-out pairs are chosen by a
 seeded 64-bit hash of the pair, so the split is the same on every run and
 every partitioning, and needs no sampling pass.
 
-Recommendations exclude what a viewer has rated without scoring every
-(viewer, movie) pair: most viewers have rated at most ``light_limit``
-movies, so asking MLlib for their best ``k + light_limit`` and dropping the
-rated ones always leaves ``k``; the few heavier viewers are scored against
-every movie, which is exact and costs (heavy viewers x movies) only.
+A viewer who has rated ``n`` movies gets ``k`` others out of the best
+``k + n``, so no pair of the two tables is left out.  Viewers are asked for in
+groups of similar ``n``; the grouping changes cost only.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.session import checkpoint_root
 from sparkworks.sources.tables import read_table
 
+RANK = 4
+REG_GRID = (0.1, 0.3, 1.0)
+
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """(userid, movieid, rate): mean of non-null rates per pair."""
@@ -50,34 +52,45 @@ def split_pairs(pairs: DataFrame, test_percent: int = 10, seed: int = 42):
 
 def _als(rank: int, reg: float, iters: int, seed: int):
     from pyspark.ml.recommendation import ALS
-    return ALS(userCol="user", itemCol="item", ratingCol="residual", rank=rank, regParam=reg,
+    return ALS(userCol="user", itemCol="item", ratingCol="centred", rank=rank, regParam=reg,
                maxIter=iters, seed=seed, coldStartStrategy="drop", nonnegative=False,
                checkpointInterval=5)
 
 
-def _ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("user", F.col("userid").cast("int")).withColumn("item", F.col("movieid").cast("int"))
+def _numbered(rows: DataFrame, column: str, number: str, parts: int = 200) -> DataFrame:
+    """(column, number): a small integer for each distinct value, numbered
+    within hash parts so that no task sees all values."""
+    part = F.pmod(F.xxhash64(column), F.lit(parts))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    return (rows.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_part", part)
+            .select(column, (place * parts + F.col("_part")).cast("int").alias(number)))
+
 
+@dataclass(frozen=True)
+class RatingModel:
+    centre: float
+    als: object
+    users: DataFrame
+    items: DataFrame
 
-def fit_residual_model(spark: SparkSession, train: DataFrame, rank: int = 8, reg: float = 0.3,
-                       iters: int = 10, seed: int = 42):
-    """Fit movie means and an ALS model of the residuals; returns
-    (movie_means, model)."""
+
+def fit_model(spark: SparkSession, train: DataFrame, rank: int = RANK, reg: float = 0.3,
+              iters: int = 10, seed: int = 42) -> RatingModel:
+    """Fit factors to rates minus their global mean."""
     checkpoint_root(spark)
-    means = train.groupBy("movieid").agg(F.avg("rate").alias("movie_mean"))
-    residuals = _ids(train.join(means, "movieid")).withColumn(
-        "residual", F.col("rate") - F.col("movie_mean"))
-    model = _als(rank, reg, iters, seed).fit(residuals.select("user", "item", "residual"))
-    return means, model
+    centre = train.agg(F.avg("rate")).first()[0] or 0.0
+    users, items = _stored(_numbered(train, "userid", "user")), _stored(_numbered(train, "movieid", "item"))
+    rows = train.join(users, "userid").join(items, "movieid").select(
+        "user", "item", (F.col("rate") - centre).alias("centred"))
+    return RatingModel(centre, _als(rank, reg, iters, seed).fit(rows), users, items)
 
 
-def predict(means: DataFrame, model, pairs: DataFrame) -> DataFrame:
+def predict(model: RatingModel, pairs: DataFrame) -> DataFrame:
     """Predicted rate for pairs whose viewer and movie the model knows."""
-    scored = model.transform(_ids(pairs.join(means, "movieid")))
-    return scored.withColumn("predicted", F.col("movie_mean") + F.col("prediction"))
+    known = pairs.join(model.users, "userid").join(model.items, "movieid")
+    return model.als.transform(known).withColumn("predicted", F.col("prediction") + model.centre)
 
 
-REG_GRID = (0.1, 0.5, 2.0)
 
 
 def _rmse(scored: DataFrame, column: str) -> float:
@@ -85,56 +98,48 @@ def _rmse(scored: DataFrame, column: str) -> float:
     return float("inf") if row is None or row.e is None else row.e
 
 
-def choose_reg(spark: SparkSession, train: DataFrame, grid=REG_GRID, rank: int = 8,
+def choose_reg(spark: SparkSession, train: DataFrame, grid=REG_GRID, rank: int = RANK,
                seed: int = 42) -> float:
     """Regularisation with the lowest error on a hash-chosen validation part
     of the training pairs (the held-out pairs are never looked at)."""
     fit, valid = split_pairs(train, 10, seed + 1)
     errors = {}
     for reg in grid:
-        means, model = fit_residual_model(spark, fit, rank=rank, reg=reg, seed=seed)
-        errors[reg] = _rmse(predict(means, model, valid), "predicted")
+        errors[reg] = _rmse(predict(fit_model(spark, fit, rank=rank, reg=reg, seed=seed), valid), "predicted")
     return min(errors, key=lambda r: (errors[r], -r))
 
 
 def rating_model_eval(spark: SparkSession, ratings: DataFrame, test_percent: int = 10,
-                      seed: int = 42, rank: int = 8, reg: float | None = None) -> DataFrame:
+                      seed: int = 42, rank: int = RANK, reg: float | None = None) -> DataFrame:
     """Held-out RMSE of the model against the per-movie-mean baseline.
     Without ``reg`` the regularisation is chosen on a validation split."""
     train, test = split_pairs(_stored(rated_pairs(ratings)), test_percent, seed)
     if reg is None:
         reg = choose_reg(spark, train, rank=rank, seed=seed)
-    means, model = fit_residual_model(spark, train, rank=rank, reg=reg, seed=seed)
-    known_users = train.select("userid").distinct()
-    known = test.join(known_users, "userid", "left_semi").join(means.select("movieid"), "movieid", "left_semi")
-    scored = predict(means, model, known)
+    model = fit_model(spark, train, rank=rank, reg=reg, seed=seed)
+    means = train.groupBy("movieid").agg(F.avg("rate").alias("movie_mean"))
+    scored = predict(model, test.join(means, "movieid"))
     return scored.agg(
         F.count(F.lit(1)).alias("test_pairs"),
         F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rate"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col("movie_mean") - F.col("rate"), 2))).alias("baseline_rmse"))
 
 
-def movie_recommendations(spark: SparkSession, ratings: DataFrame, k: int = 10,
-                          light_limit: int = 50, seed: int = 42) -> DataFrame:
+def movie_recommendations(spark: SparkSession, ratings: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """Top ``k`` unrated movies per viewer: (userid, rank, movieid, score)."""
-    pairs = _stored(rated_pairs(ratings))
-    means, model = fit_residual_model(spark, pairs, seed=seed)
+    model = fit_model(spark, _stored(rated_pairs(ratings)), seed=seed)
     seen = ratings.select("userid", "movieid").distinct()
-    per_user = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("n_rated"))
-    light = _ids(per_user.where(F.col("n_rated") <= light_limit).withColumn("movieid", F.lit(0)))
-    heavy = _ids(per_user.where(F.col("n_rated") > light_limit).withColumn("movieid", F.lit(0)))
-    n_items = model.itemFactors.count()
-
-    def candidates(users: DataFrame, n: int) -> DataFrame:
-        recs = model.recommendForUserSubset(users.select("user"), n)
-        return (recs.select(F.col("user").cast("bigint").alias("userid"),
-                            F.explode("recommendations").alias("r"))
-                .select("userid", F.col("r.item").cast("bigint").alias("movieid"),
-                        F.col("r.rating").alias("residual")))
-
-    cands = candidates(light, k + light_limit).unionByName(candidates(heavy, max(n_items, 1)))
-    unrated = cands.join(seen, ["userid", "movieid"], "left_anti")
-    scored = unrated.join(means, "movieid").withColumn("score", F.col("movie_mean") + F.col("residual"))
+    # Viewers by the power of two that covers their number of rated movies.
+    level = F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("level")
+    users = _stored(seen.groupBy("userid").agg(level).join(model.users, "userid"))
+    levels = [r.level for r in users.select("level").distinct().collect()]
+    found = [model.als.recommendForUserSubset(users.where(F.col("level") == n).select("user"), k + 2 ** n) for n in levels]
+    if not found:
+        return spark.createDataFrame([], "userid BIGINT, rank INT, movieid BIGINT, score DOUBLE")
+    best = reduce(DataFrame.unionByName, found).select("user", F.explode("recommendations").alias("r"))
+    scored = (best.select("user", F.col("r.item").alias("item"), (F.col("r.rating") + model.centre).alias("score"))
+              .join(model.users, "user").join(model.items, "item")
+              .join(seen, ["userid", "movieid"], "left_anti"))
     w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("userid", F.col("rank").cast("int").alias("rank"), "movieid", "score"))

@@ -40,7 +40,7 @@ def test_recommendations_skip_rated_movies(spark):
     ratings = _low_rank_ratings(spark, users=40, movies=30)
     extra = spark.createDataFrame([(1, m, 4.0, None) for m in range(1, 26)], SCHEMA)
     ratings = ratings.unionByName(extra)          # viewer 1 has rated 25 of 30
-    recs = R.movie_recommendations(spark, ratings, k=10, light_limit=5)
+    recs = R.movie_recommendations(spark, ratings, k=10)
     seen = {(r.userid, r.movieid) for r in ratings.collect()}
     got = recs.collect()
     assert not [r for r in got if (r.userid, r.movieid) in seen]
@@ -52,3 +52,26 @@ def test_recommendations_skip_rated_movies(spark):
         assert len(rs) == min(10, unrated)
         assert [r.rank for r in sorted(rs, key=lambda r: r.rank)] == list(range(1, len(rs) + 1))
     assert len(per_user[1]) == 30 - len({m for (u, m) in seen if u == 1}) < 10
+
+
+def test_recommendations_equal_a_ranking_of_all_unrated_movies(spark):
+    ratings = _low_rank_ratings(spark, users=25, movies=260)
+    # Made-up large ids, as other systems hand them out.
+    ratings = ratings.withColumn("userid", ratings.userid + 2**40).cache()
+    model = R.fit_model(spark, R.rated_pairs(ratings))
+    seen = ratings.select("userid", "movieid").distinct()
+    every = ratings.select("userid").distinct().crossJoin(ratings.select("movieid").distinct())
+    scores = {}
+    for r in R.predict(model, every.join(seen, ["userid", "movieid"], "left_anti")).collect():
+        scores.setdefault(r.userid, []).append(r.predicted)
+    got = {}
+    for r in R.movie_recommendations(spark, ratings).orderBy("userid", "rank").collect():
+        got.setdefault(r.userid, []).append(r.score)
+    assert got.keys() == scores.keys()
+    for user, own in scores.items():
+        assert all(abs(a - b) < 1e-4 for a, b in zip(got[user], sorted(own, reverse=True)[:10], strict=True))
+
+
+def test_model_beats_the_movie_mean_on_stored_ratings(spark, sf001):
+    row = R.run_rating_model_eval(spark, sf001).first()
+    assert row.rmse < row.baseline_rmse
