@@ -16,7 +16,7 @@ BOM = "\ufeff"
 WHITESPACE_SEPARATORS = "[ \t\n\r\f]+"
 
 # A decimal integer, optionally signed, with spaces around it allowed.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c) -> Column:
@@ -58,8 +58,8 @@ def strict_long(text) -> Column:
 
 
 def is_blank(text) -> Column:
-    """True for empty or whitespace-only text."""
-    return ~_col(text).rlike(r"\S")
+    """True for empty or whitespace-only text, Unicode spaces included."""
+    return ~_col(text).rlike(r"\P{javaWhitespace}")
 
 
 def null_if_empty(text) -> Column:

@@ -204,10 +204,14 @@ def user_distinct_titles(ratings: DataFrame, films: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("title")).alias("titles"))
 
 
+MAX_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def latest_rating_per_user(ratings: DataFrame) -> DataFrame:
     """Rows per viewer and the latest valid rating time (epoch seconds)."""
-    secs = F.when(F.col("times").rlike(r"^[+-]?[0-9]{1,18}$"),
-                  F.col("times").cast("bigint"))
+    # Integers that no timestamp can hold count as no time.
+    number = F.when(F.col("times").rlike(r"^[+-]?[0-9]+\z"), F.col("times").try_cast("bigint"))
+    secs = F.when(number.between(-MAX_SECONDS, MAX_SECONDS), number)
     return (ratings.groupBy("userid")
             .agg(F.count(F.lit(1)).alias("ratings"), F.max(secs).alias("_secs"))
             .select("userid", "ratings",

@@ -126,11 +126,16 @@ def traffic_by_category(lines: DataFrame) -> DataFrame:
         F.sum("up").alias("up"), F.sum("down").alias("down")))
 
 
+MAX_MS = (2**63 - 1) // 1000 - HOUR_MS
+
+
 def traffic_hourly(lines: DataFrame) -> DataFrame:
     """Counted lines and bytes per UTC hour of each line's own event time;
-    lines whose time field is not an integer are left out."""
+    lines whose time field is not an integer are left out, and times that no
+    timestamp can hold share a null hour."""
     timed = counted_lines(lines).where(F.col("ts_ms").isNotNull())
-    hour = F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR_MS)))
+    begin = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR_MS))
+    hour = F.timestamp_millis(F.when(F.col("ts_ms").between(-MAX_MS, MAX_MS), begin))
     return _with_total(timed.groupBy(hour.alias("hour")).agg(*_byte_sums(True)))
 
 
