@@ -37,20 +37,25 @@ def folder_of(path) -> Column:
     return F.substring(p, F.lit(1), F.length(p) - F.length(name_of(p)) - F.lit(1))
 
 
+def _below(root: str) -> str:
+    """What every path below ``root`` starts with; a bare root has its '/'."""
+    return root if root.endswith("/") else root + "/"
+
+
 def is_at_or_under(path, root: str) -> Column:
     """Whether ``path`` equals ``root`` or lies below it."""
     p = _col(path)
-    return (p == F.lit(root)) | p.startswith(root + "/")
+    return (p == F.lit(root)) | p.startswith(_below(root))
 
 
 def rebase(path, src_root: str, dst_root: str) -> Column:
     """Rebase a path from the parent of ``src_root``: copying ``/a/src`` to
-    ``/b`` sends ``/a/src/x`` to ``/b/src/x``.  Both roots are given
-    without a trailing '/'."""
+    ``/b`` sends ``/a/src/x`` to ``/b/src/x``.  Only a bare root ends in '/';
+    as a source it has no name, so its entries go straight below
+    ``dst_root``."""
     src_name = src_root.rsplit("/", 1)[-1]
-    p = _col(path)
-    return F.concat(F.lit(f"{dst_root}/{src_name}"),
-                    F.substring(p, len(src_root) + 1, 1 << 30))
+    return strip_trailing_slash(F.concat(F.lit(_below(dst_root) + src_name),
+                                         F.substring(_col(path), len(src_root) + 1, 1 << 30)))
 
 
 def ancestors(path) -> Column:
@@ -68,20 +73,22 @@ def folders_between(path, root: str, include_self) -> Column:
     below ``root``), plus ``path`` itself where ``include_self`` holds; each
     as a struct (dir, depth) with depth counted in segments after ``root``."""
     p = _col(path)
-    rel = F.substring(p, len(root) + 2, 1 << 30)
+    top = _below(root)
+    rel = F.substring(p, len(top) + 1, 1 << 30)
     segs = F.split(rel, "/", -1)
     last = F.when(include_self, F.size(segs)).otherwise(F.size(segs) - 1)
     return F.when(last >= 1, F.transform(
         F.sequence(F.lit(1), last),
-        lambda i: F.struct(F.concat(F.lit(root + "/"), F.array_join(F.slice(segs, 1, i), "/")).alias("dir"),
+        lambda i: F.struct(F.concat(F.lit(top), F.array_join(F.slice(segs, 1, i), "/")).alias("dir"),
                            i.cast("int").alias("depth")))
     ).otherwise(F.array().cast("array<struct<dir:string,depth:int>>"))
 
 
 def qualify(path, default_fs: str, cwd: str) -> Column:
-    """Add a missing scheme and working folder: relative paths are resolved
-    against ``cwd``; scheme-less absolute paths get ``default_fs``."""
+    """Add a missing scheme and working folder: paths without a scheme lie on
+    ``default_fs``, relative ones below its folder ``cwd``."""
     p = _col(path)
+    host = default_fs.rstrip("/")
     return (F.when(p.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), p)
-            .when(p.startswith("/"), F.concat(F.lit(default_fs.rstrip("/")), p))
-            .otherwise(F.concat(F.lit(cwd.rstrip("/") + "/"), p)))
+            .when(p.startswith("/"), F.concat(F.lit(host), p))
+            .otherwise(F.concat(F.lit(f"{host}{cwd.rstrip('/')}/"), p)))

@@ -1,8 +1,6 @@
-"""DataFrame operators shared by the jobs."""
+"""Relational operators shared by the jobs."""
 
-from sparkworks.operators.relational import (except_distinct, latest_per_key,
-                                             mean_of, mean_parts,
-                                             merged_mean_parts, spread, top_k)
+from sparkworks.operators.relational import (except_distinct, latest_per_key, mean_of, mean_parts,
+                                             merged_mean_parts, top_k)
 
-__all__ = ["except_distinct", "latest_per_key", "mean_of", "mean_parts",
-           "merged_mean_parts", "spread", "top_k"]
+__all__ = ["except_distinct", "latest_per_key", "mean_of", "mean_parts", "merged_mean_parts", "top_k"]

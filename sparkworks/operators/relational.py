@@ -78,22 +78,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     return (df.groupBy(*keys)
             .agg(F.max_by(packed, ranking).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy per-row work every core when a scan yields fewer
-    tasks than the session's default parallelism (one large row group, one
-    unsplittable file).  A scan of many files is returned unchanged, so at
-    scale this adds no shuffle.  Rows are hash-placed on ``keys`` (all
-    columns when none are given), which needs no pre-sort to stay
-    deterministic under retries, unlike round-robin placement.  Call it on a
-    plain scan so that counting its partitions runs nothing."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the scan.
-        return df
-    if partitions < target:
-        return df.repartition(target, *(keys or df.columns))
-    return df

@@ -26,9 +26,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkworks.functions.text import strict_long
 from sparkworks.sources.catalog import ensure_database, sql_text
 from sparkworks.sources.tables import read_table
 from sparkworks.session import work_dir
@@ -37,7 +38,7 @@ from sparkworks.session import work_dir
 DECLARED_FAMILIES = ("info", "score")
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "seq"]
-CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, seq BIGINT"
+STATE_SCHEMA = "op STRING, row_key STRING, family STRING, qualifier STRING, value STRING, seq BIGINT"
 
 
 def rejection_reason(families: Sequence[str] = DECLARED_FAMILIES) -> Column:
@@ -88,15 +89,78 @@ def resolve_cells(puts: DataFrame, deletes: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
+def _on_top_of(base: DataFrame | None, mutations: DataFrame, families: Sequence[str]) -> DataFrame:
+    log = valid_mutations(mutations, families).select("op", *CELL_COLUMNS)
+    return log if base is None else log.unionByName(base.select("op", *CELL_COLUMNS))
+
+
 def apply_mutations(mutations: DataFrame, base: DataFrame | None = None,
                     families: Sequence[str] = DECLARED_FAMILIES) -> DataFrame:
-    """State of the cell table after applying the valid ``mutations`` in seq
-    order on top of ``base`` (an earlier state, or empty)."""
-    valid = valid_mutations(mutations, families)
-    puts = valid.select("op", *CELL_COLUMNS)
-    if base is not None:
-        puts = puts.unionByName(base.select(F.lit("put").alias("op"), *CELL_COLUMNS))
-    return resolve_cells(latest_puts(puts), tombstones(valid))
+    """Current cells after applying the valid ``mutations`` in seq order on
+    top of ``base`` (an earlier :func:`merge_mutations`, or empty)."""
+    log = _on_top_of(base, mutations, families)
+    return resolve_cells(latest_puts(log), tombstones(log))
+
+
+def merge_mutations(mutations: DataFrame, base: DataFrame | None = None,
+                    families: Sequence[str] = DECLARED_FAMILIES) -> DataFrame:
+    """The state to store between batches: every current cell (op 'put') and
+    every row's last delete (op 'delete').
+
+    The deletes stay because an older put can be redelivered in a later batch;
+    without them it would bring the row back.
+    """
+    log = _on_top_of(base, mutations, families)
+    deletes = tombstones(log)
+    cells = resolve_cells(latest_puts(log), deletes).select(F.lit("put").alias("op"), *CELL_COLUMNS)
+    nothing = F.lit(None).cast("string")
+    return cells.unionByName(deletes.select(
+        F.lit("delete").alias("op"), "row_key", nothing.alias("family"), nothing.alias("qualifier"),
+        nothing.alias("value"), F.col("deleted_seq").alias("seq")))
+
+
+def stored_cells(state: DataFrame) -> DataFrame:
+    """Current cells of a stored state."""
+    return state.where(F.col("op") == F.lit("put")).select(*CELL_COLUMNS)
+
+
+def cells_of_keys(mutations: DataFrame, keys: Sequence[str],
+                  families: Sequence[str] = DECLARED_FAMILIES) -> DataFrame:
+    """Current cells of a few row keys, straight from the log: the keys are
+    filtered at the scan, so only their mutations are aggregated."""
+    wanted = mutations.where(F.col("row_key").isin(*keys))
+    return apply_mutations(wanted, families=families).select("row_key", "family", "qualifier", "value")
+
+
+def cell_history(mutations: DataFrame, families: Sequence[str] = DECLARED_FAMILIES) -> DataFrame:
+    """One row per valid put with the seq that ended it: the next put on the
+    same cell or the next delete of its row, null while it stands."""
+    log = valid_mutations(mutations, families).select("op", *CELL_COLUMNS).dropDuplicates(["seq"])
+    next_delete = F.min(F.when(F.col("op") == F.lit("delete"), F.col("seq"))).over(
+        Window.partitionBy("row_key").orderBy(F.col("seq").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_put = F.lead("seq").over(Window.partitionBy("row_key", "family", "qualifier").orderBy("seq"))
+    return (log.withColumn("_deleted", next_delete)
+            .where(F.col("op") == F.lit("put"))
+            .select("seq", "row_key", "family", "qualifier", "value",
+                    F.least(next_put, F.col("_deleted")).alias("end_seq")))
+
+
+def class_scores(cells: DataFrame) -> DataFrame:
+    """Students and mean scores per class.  A student is a row with any cell;
+    values that are not integers count as missing."""
+    def number(family: str, qualifier: str) -> Column:
+        named = (F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier))
+        return F.max(F.when(named, strict_long("value")))
+
+    students = cells.groupBy("row_key").agg(
+        number("info", "class").alias("class"),
+        number("score", "understanding").alias("understanding"),
+        number("score", "programming").alias("programming"))
+    return students.groupBy("class").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.avg("understanding").alias("avg_understanding"),
+        F.avg("programming").alias("avg_programming"))
 
 
 def snapshot_as_of(mutations: DataFrame, before_seq: int,
@@ -146,7 +210,7 @@ def create_cell_table(spark: SparkSession, namespace: str, name: str, location:
     """Create the namespace if missing and the table with its declared
     families; an existing table is left alone."""
     ensure_database(spark, namespace, namespace_location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(namespace, name)} ({CELL_SCHEMA}) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(namespace, name)} ({STATE_SCHEMA}) "
               f"USING parquet LOCATION {sql_text(location)} "
               f"TBLPROPERTIES ('cell.families' = {sql_text(','.join(families))})")
 
@@ -159,8 +223,8 @@ def table_families(spark: SparkSession, namespace: str, name: str) -> tuple[str,
 
 def write_cell_state(spark: SparkSession, namespace: str, name: str,
                      mutations: DataFrame, location: str | None = None) -> DataFrame:
-    """Apply ``mutations`` to the stored table and make the result its new
-    state.
+    """Apply ``mutations`` to the stored table, make the result its new state
+    and return the current cells.
 
     The new state is written to a new folder (``location``, or a fresh one
     below the checkpoint root) and the table is pointed at it.  Nothing is
@@ -169,12 +233,12 @@ def write_cell_state(spark: SparkSession, namespace: str, name: str,
     """
     ident = _ident(namespace, name)
     families = table_families(spark, namespace, name)
-    state = apply_mutations(mutations, base=spark.table(ident), families=families)
+    state = merge_mutations(mutations, base=spark.table(ident), families=families)
     target = location or work_dir(spark, "cell-state")
-    state.select(*CELL_COLUMNS).write.mode("errorifexists").parquet(target)
+    state.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_text(target)}")
     spark.catalog.refreshTable(f"{namespace}.{name}")
-    return spark.table(ident)
+    return stored_cells(spark.table(ident))
 
 
 def apply_mutation_log(spark: SparkSession, namespace: str, name: str, mutations: DataFrame,
@@ -184,7 +248,7 @@ def apply_mutation_log(spark: SparkSession, namespace: str, name: str, mutations
     """The whole bulk-update job: create the namespace and table if missing,
     write refused mutations to ``quarantine`` (a new folder), apply the
     rest in seq order (redeliveries once) and make the result the table's
-    new state.  Returns the table."""
+    new state.  Returns the current cells."""
     create_cell_table(spark, namespace, name, table_location, families)
     declared = table_families(spark, namespace, name)
     if quarantine:
@@ -215,8 +279,15 @@ def run_cells_apply_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_cells_get_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    keys = spark.createDataFrame([(k,) for k in REQUESTED_KEYS], "row_key string")
-    return get_rows(apply_mutations(_log(spark, base_dir)), keys)
+    return cells_of_keys(_log(spark, base_dir), REQUESTED_KEYS)
+
+
+def run_cells_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cell_history(_log(spark, base_dir))
+
+
+def run_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return class_scores(apply_mutations(_log(spark, base_dir)))
 
 
 def run_cells_row_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +320,7 @@ def run_cells_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     write_cell_state(spark, namespace, name, _log(spark, base_dir), location=state_location)
     drop_cell_table(spark, namespace, name)
     drop_cell_table(spark, namespace, name)
-    return spark.read.schema(CELL_SCHEMA).parquet(state_location)
+    return stored_cells(spark.read.schema(STATE_SCHEMA).parquet(state_location))
 
 
 def _median_seq(log: DataFrame) -> int:
@@ -262,12 +333,14 @@ def run_cells_put(spark: SparkSession, base_dir: str) -> DataFrame:
     state, the later half is applied on top of it."""
     log = _log(spark, base_dir)
     split = _median_seq(log)
-    base = apply_mutations(log.where(F.col("seq") <= F.lit(split)))
+    base = merge_mutations(log.where(F.col("seq") <= F.lit(split)))
     return apply_mutations(log.where(F.col("seq") > F.lit(split)), base=base)
 
 
 def run_cells_get(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_cells_get_rows(spark, base_dir)
+    """Bulk get from a whole table, the keys being a table of their own."""
+    keys = spark.createDataFrame([(k,) for k in REQUESTED_KEYS], "row_key string")
+    return get_rows(apply_mutations(_log(spark, base_dir)), keys)
 
 
 def run_cells_delete(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -260,6 +260,18 @@ def run_max_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_largest_file_per_folder(spark, base_dir)
 
 
+def folder_first_entry(current: DataFrame) -> DataFrame:
+    """Time of each folder's first entry in name order: (dir, path, mtime_ms).
+    The folder is the text before a path's last '/', listed or not."""
+    entries = current.where(F.col("path").contains("/") & ~F.col("path").endswith("/"))
+    return (entries.groupBy(folder_of("path").alias("dir"))
+            .agg(F.min("path").alias("path"), F.min_by("mtime_ms", "path").alias("mtime_ms")))
+
+
+def run_folder_first_entry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return folder_first_entry(current_listing(read_table(spark, base_dir, "fs_listing")))
+
+
 def run_path_qualify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scheme-less forms of every path qualified again against a default
     file system and working folder."""

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators import mean_of, mean_parts, merged_mean_parts, top_k
 from sparkworks.sources.tables import read_table
-from sparkworks.sources.text import register_delimited_table
+from sparkworks.session import work_dir
+from sparkworks.sources.text import register_delimited_table, write_quarantine
 
 # Movies of the fixed-list average query.
 DEFAULT_ITEM_IDS = (745, 750, 904, 905, 1094, 1236, 1256, 1279, 2064, 2997)
@@ -358,8 +359,11 @@ def run_latest_rating_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the orphan rows to a new quarantine table and return it."""
     r, v, f = _load(spark, base_dir)
-    return orphan_ratings(r, v, f)
+    table = work_dir(spark, "orphan-ratings")
+    write_quarantine(orphan_ratings(r, v, f), table)
+    return spark.read.parquet(table)
 
 
 def run_shared_titles(spark: SparkSession, base_dir: str) -> DataFrame:

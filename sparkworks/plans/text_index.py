@@ -23,15 +23,23 @@ reduced (word, doc, tf) rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import (first_line, is_blank, split_drop_trailing,
                                        strip_bom, whitespace_tokens)
-from sparkworks.operators import spread, top_k
+from sparkworks.operators import top_k
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import write_text_lines
 
+# Ends an index line in text output: words of the index can hold line breaks.
+RECORD_END = "\x1e\n"
+
+# Searches of the stored keyword query.
+SEARCHES = ("café résumé", "東京 数据", "tor ka shi", "an")
+
 
 def base_name(path) -> F.Column:
     """Text after the last '/'."""
@@ -87,6 +95,28 @@ def inverted_index_text(docs: DataFrame) -> DataFrame:
     return render_postings(inverted_index(docs))
 
 
+def index_search(docs: DataFrame, searches: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` best documents for each search: (query, rank, doc, matched,
+    score).
+
+    A document scores tf * ln(documents / documents with the word), summed over
+    the search's words that it holds; scores equal to six decimals go by name.
+    Only tokens that some search names are counted.
+    """
+    wanted = [(search, word) for search in searches for word in sorted(set(search.split(" ")) - {""})]
+    terms = docs.sparkSession.createDataFrame(wanted, "query string, word string")
+    named = index_tokens(docs).where(F.col("word").isin(*{word for _, word in wanted}))
+    tf = named.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    documents = docs.select(F.count_distinct(base_name("path"))).scalar()
+    weighted = tf.join(df, "word").withColumn("weight", F.col("tf") * F.ln(documents / F.col("df")))
+    scored = (weighted.join(terms, "word").groupBy("query", "doc")
+              .agg(F.count(F.lit(1)).cast("int").alias("matched"), F.sum("weight").alias("score")))
+    best_first = Window.partitionBy("query").orderBy(F.round("score", 6).desc(), F.col("doc"))
+    return (scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select("query", "rank", "doc", "matched", "score"))
+
+
 def document_frequency(docs: DataFrame) -> DataFrame:
     """Files containing each whitespace token, and its total occurrences."""
     per_file = word_tokens(docs).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
@@ -159,8 +189,13 @@ def _every_file(spark: SparkSession, folder: str) -> DataFrame:
 def run_word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Count words of every file below ``input_dir`` (hidden and empty files
     included); write ``word<TAB>n`` lines to ``output_dir``, which must not
-    exist."""
-    write_text_lines(word_count_lines(_every_file(spark, input_dir)), output_dir)
+    exist.  Files are read in pieces, so their length does not matter."""
+    from sparkworks.plans.transfer import scan_file_pieces
+    # A byte-order mark counts as one only at the start of a file; the space
+    # keeps it in its word elsewhere.
+    content = F.when(F.col("pos") == 0, F.col("content")).otherwise(F.concat(F.lit(" "), "content"))
+    pieces = scan_file_pieces(spark, input_dir).withColumn("content", content)
+    write_text_lines(word_count_lines(pieces), output_dir)
 
 
 def read_settings(spark: SparkSession, settings_path: str) -> dict:
@@ -193,7 +228,11 @@ def run_inverted_index_job(spark: SparkSession, settings_path: str) -> None:
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "doc_files"), "path")
+    return read_table(spark, base_dir, "doc_files")
+
+
+def run_index_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return index_search(_docs(spark, base_dir), SEARCHES)
 
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,5 +315,5 @@ def run_sink_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     read the written text back line by line."""
     from sparkworks.session import work_dir
     out = work_dir(spark, "index-text")
-    write_text_lines(inverted_index_text(_docs(spark, base_dir)), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    write_text_lines(inverted_index_text(_docs(spark, base_dir)), out, separator=RECORD_END)
+    return spark.read.text(out, lineSep=RECORD_END).select(F.col("value").alias("line"))

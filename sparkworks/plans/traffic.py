@@ -17,17 +17,21 @@ summed inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import (is_blank, null_if_empty, split_drop_trailing,
                                        strict_long, strip_bom)
-from sparkworks.operators import spread, top_k
+from sparkworks.operators import top_k
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import key_value_lines, write_sorted_text_parts
 
 MIN_FIELDS = 10
 HOUR_MS = 3_600_000
+# Silence that ends a subscriber's visit.
+IDLE_MS = 1_800_000
+# The years 1 to 9999 in epoch milliseconds.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -139,6 +143,28 @@ def traffic_hourly(lines: DataFrame) -> DataFrame:
     return _with_total(timed.groupBy(hour.alias("hour")).agg(*_byte_sums(True)))
 
 
+def traffic_sessions(lines: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Visits of each subscriber: lines less than or exactly ``idle_ms`` after
+    the one before belong together.  Lines without a time in the years 1 to
+    9999 are left out.
+
+    Lines of one subscriber in one slot of ``idle_ms`` always share a visit, so
+    they are summed inside each task first; only the slots, at most 48 a day
+    with the default, are put in order.
+    """
+    timed = counted_lines(lines).where(F.col("ts_ms").between(FIRST_MS, LAST_MS))
+    slots = (timed.groupBy("subscriber", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(idle_ms))).alias("_slot"))
+             .agg(F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"), *_byte_sums(True)))
+    in_order = Window.partitionBy("subscriber").orderBy("_slot")
+    idle = F.col("_first") - F.lag("_last").over(in_order)
+    visits = (slots.withColumn("_starts", F.coalesce(idle > idle_ms, F.lit(True)).cast("bigint"))
+              .withColumn("_visit", F.sum("_starts").over(in_order)))
+    return _with_total(visits.groupBy("subscriber", "_visit").agg(
+        F.timestamp_millis(F.min("_first")).alias("started"),
+        F.timestamp_millis(F.max("_last")).alias("ended"),
+        F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")).drop("_visit"))
+
+
 def traffic_subscribers_per_host_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct subscribers per host (HyperLogLog++)."""
     return counted_lines(lines).groupBy("host").agg(
@@ -178,7 +204,11 @@ def write_traffic_totals(lines: DataFrame, path: str, parts: int = 2,
 # Runners over a folder of stored tables: (spark, base_dir) -> DataFrame.
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "flow_lines"), "log_file", "line_no")
+    return read_table(spark, base_dir, "flow_lines")
+
+
+def run_traffic_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traffic_sessions(_lines(spark, base_dir))
 
 
 def run_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:

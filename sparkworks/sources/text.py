@@ -79,9 +79,10 @@ def write_sorted_text_parts(df: DataFrame, path: str, key: str, parts: int,
        .write.mode("errorifexists").text(path))
 
 
-def write_text_lines(df: DataFrame, path: str, line: str = "line") -> None:
-    """Write one string column as text lines; fails if ``path`` exists."""
-    df.select(line).write.mode("errorifexists").text(path)
+def write_text_lines(df: DataFrame, path: str, line: str = "line", separator: str = "\n") -> None:
+    """Write one string column as text lines; fails if ``path`` exists.
+    Values that hold line breaks need a ``separator`` of their own."""
+    df.select(line).write.mode("errorifexists").text(path, lineSep=separator)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:

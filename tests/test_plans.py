@@ -64,7 +64,7 @@ def test_filters_reach_the_scan(spark, sf001, name, pushed):
 
 def test_columns_are_pruned(spark, sf001):
     plan = _plan(traffic.run_traffic_totals(spark, sf001))
-    assert "ReadSchema: struct<log_file:string,line_no:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
     plan = _plan(ratings.run_rating_histogram(spark, sf001))
     assert "ReadSchema: struct<rate:double>" in plan
 
@@ -74,17 +74,3 @@ def test_catalyst_folds_filters_and_rewrites_except(spark, sf001):
     assert nested.count("Filter") == 1 and " true" not in nested
     diff = staff.run_jobs_except(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in diff and "<=>" in diff and "Aggregate" in diff
-
-
-def test_spread_only_touches_narrow_scans(spark, tmp_path):
-    from sparkworks.operators import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(0, 10000, numPartitions=cores * 2).write.parquet(wide)
-    many = spark.read.parquet(wide)
-    assert _plan(spread(many)) == _plan(many)
-    narrow = str(tmp_path / "narrow")
-    spark.range(0, 10000, numPartitions=1).write.parquet(narrow)
-    one = spread(spark.read.parquet(narrow), "id")
-    assert "Exchange hashpartitioning(id" in _plan(one)
-    assert sorted(r.id for r in one.collect()) == list(range(10000))

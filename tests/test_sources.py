@@ -81,7 +81,7 @@ def test_path_helpers(spark):
     df = spark.createDataFrame([("/a/src/x",), ("rel/y",), ("hdfs://h:1/",), ("/a/src/",)], "p string")
     got = df.select(qualify("p", "hdfs://nn:8020", "/user/me").alias("q"),
                     strip_trailing_slash("p").alias("s")).collect()
-    assert [r.q for r in got] == ["hdfs://nn:8020/a/src/x", "/user/me/rel/y", "hdfs://h:1/", "hdfs://nn:8020/a/src/"]
+    assert [r.q for r in got] == ["hdfs://nn:8020/a/src/x", "hdfs://nn:8020/user/me/rel/y", "hdfs://h:1/", "hdfs://nn:8020/a/src/"]
     assert [r.s for r in got] == ["/a/src/x", "rel/y", "hdfs://h:1/", "/a/src"]
     r = spark.createDataFrame([("/a/src/x/y",)], "p string").select(rebase("p", "/a/src", "/b").alias("d")).first()
     assert r.d == "/b/src/x/y"
