@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.llm.components import connected_components
@@ -44,7 +44,7 @@ BUCKET_SHINGLES = 2_000_000
 BLOCK = 2000            # classes that one task searches against each other
 TIES = 16               # family members that go to every block
 
-SETS = "doc_id BIGINT, n_shingles BIGINT, class_id BIGINT"
+SETS = "doc_id BIGINT, text_id BIGINT, n_shingles BIGINT, class_id BIGINT"
 POSTINGS = "part INT, classes BINARY, sizes BINARY, tokens BINARY"
 SHARED = f"{POSTINGS}, counts BINARY"
 CLASSES = "class_id BIGINT, size BIGINT, tokens BINARY, rare ARRAY<BIGINT>"
@@ -78,8 +78,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batch.column("text")):
             _, _, sizes, names = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(texts.first, len(sizes)), pa.array(sizes),
-                 pa.array(names, mask=sizes == 0)], ["doc_id", "n_shingles", "class_id"])
+                [batch.column(c).slice(texts.first, len(sizes)) for c in ("doc_id", "text_id")]
+                + [pa.array(sizes), pa.array(names, mask=sizes == 0)], [c.split()[0] for c in SETS.split(", ")])
 
 
 def _postings(buckets: int):
@@ -256,12 +256,11 @@ def link_classes(classes: DataFrame, percent: int = PERCENT, block: int = BLOCK,
     return links.union(_search(placed.union(others(placed.where("seeks"))), percent)).checkpoint()
 
 
-def similar_documents(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK, ties: int = TIES) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest id among the documents
-    that links lead to, itself included) and class_id (equal for documents with
-    equal shingles) of every document."""
+def _grouped(docs: DataFrame, percent: int, block: int, ties: int) -> DataFrame:
+    """doc_id, text_id (a hash of the text), n_shingles, class_id and component
+    of every row; texts without words have no component."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     path = work_dir(spark, "shingle-sets")
     texts.mapInArrow(_sets, SETS).write.parquet(path)
     sets = spark.read.parquet(path)
@@ -273,18 +272,40 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, block: int = BLOC
     found = work_dir(spark, "shingle-classes")
     partnered.write.parquet(found)
     classes = spark.read.schema(CLASSES).parquet(found)
-    named = _labelled(sets, link_classes(classes, percent, block, ties), "component")
+    return _labelled(sets, link_classes(classes, percent, block, ties), "component")
+
+
+def similar_documents(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK, ties: int = TIES) -> DataFrame:
+    """doc_id, n_shingles, component_id (the smallest id among the documents
+    that links lead to, itself included) and class_id (equal for documents with
+    equal shingles) of every document."""
+    named = _grouped(docs, percent, block, ties)
     # Copies are reduced to one minimum per task before they meet.
     least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class_id")
 
 
+def _row_key(text_id: Column) -> Column:
+    """Orders rows by id, those without one last; equal only for rows that
+    share id and text."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_id.alias("text_id"))
+
+
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """Documents without those that a component's smallest id stands for.
-    Rows that share an id stay or go together; rows without an id stay."""
-    gone = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Exactly one row of each component: the one with the smallest id, and any
+    one of those that share id and text.  Rows without words all stay."""
+    rows = (_grouped(docs, PERCENT, BLOCK, TIES).where("component IS NOT NULL")
+            .select("component", _row_key(F.col("text_id")).alias("_key")))
+    first = rows.groupBy("component").agg(F.min("_key").alias("first"))
+    path = work_dir(docs.sparkSession, "copies")
+    (rows.join(first, "component").groupBy("_key", (F.col("_key") != F.col("first")).alias("gone"))
+     .agg(F.count(F.lit(1)).alias("times")).where("gone OR times > 1").write.parquet(path))
+    copies = docs.sparkSession.read.parquet(path)
+    keyed = docs.withColumn("_key", _row_key(F.xxhash64("text")))
+    repeated = keyed.join(copies.where("NOT gone"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(copies, "_key", "left_anti").union(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_ngram_join(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,3 +27,11 @@ def test_run_on_odd_documents(spark, tmp_path):
     spark.createDataFrame([(1, PROSE.format(7))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = C.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in got} == set(range(8))
+
+
+def test_a_document_delivered_again_keeps_its_text(spark, tmp_path):
+    text = " ".join(f"word{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "something else")], "doc_id long, text string")
+    once = C.near_duplicates(spark, docs, str(tmp_path))
+    left = C.passages(spark, once, str(tmp_path)).collect()
+    assert sorted(map(tuple, left)) == [(1, text), (2, "something else")]

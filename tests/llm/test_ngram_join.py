@@ -84,10 +84,18 @@ def test_empty_table_and_one_per_group(spark):
     docs = spark.createDataFrame([(5, "a b c", 1, 2), (3, "A b c", 3, 4), (None, "a b c", 5, 6), (9, None, 7, 8)], schema)
     kept = J.one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [3, 9]
     assert J.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_unnamed_copies(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "A b c"), (None, "a b c"), (None, "d e f"), (None, "d e f"), (1, "g h i"),
+            (2, "x y z"), (3, "x y z"), (3, "other words"), (None, None), (None, None)]
+    kept = J.one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(((r.doc_id, (r.text or "").lower()) for r in kept), key=str) == sorted(
+        [(1, "a b c"), (None, "d e f"), (1, "g h i"), (2, "x y z"), (3, "other words"), (None, ""), (None, "")], key=str)
+
+
 def test_components_of_a_random_graph(spark):
     rng = random.Random(4)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 460)]
