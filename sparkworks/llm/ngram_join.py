@@ -17,7 +17,8 @@ The join is exact and finds its pairs by counting shared shingles:
 Large families are searched in blocks.  A few members go to every block to tie
 the blocks together; afterwards only members outside the family's largest
 component still have to meet the other blocks, so a huge group of near copies
-costs about as much as its members, not their pairs.
+costs about as much as its members, not their pairs.  They visit each block in
+batches, so that no task's share grows with the family.
 
 Defined results: null and empty texts have no shingles and stay alone; rows
 with a null id take part but never name a component; repeated rows are copies
@@ -213,8 +214,8 @@ def _links(percent: int):
 
 
 def _search(blocks: DataFrame, percent: int) -> DataFrame:
-    return (blocks.select("family", "block", "class_id", "size", "tokens", "component", "seeks")
-            .groupBy("family", "block").applyInArrow(_links(percent), "a BIGINT, b BIGINT").where("a != b"))
+    return (blocks.select("family", "block", "batch", "class_id", "size", "tokens", "component", "seeks")
+            .groupBy("family", "block", "batch").applyInArrow(_links(percent), "a BIGINT, b BIGINT").where("a != b"))
 
 
 def _labelled(classes: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -243,7 +244,7 @@ def link_classes(classes: DataFrame, percent: int = PERCENT, block: int = BLOCK,
     def others(rows: DataFrame) -> DataFrame:
         return (rows.withColumn("own", F.col("block")).withColumn("block", every).where("block != own").drop("own"))
 
-    alone = members.withColumns({"component": F.col("class_id"), "seeks": F.lit(True)})
+    alone = members.withColumns({"component": F.col("class_id"), "seeks": F.lit(True), "batch": F.lit(0)})
     links = _search(alone.union(others(alone.where("tie"))), percent).checkpoint()
     large = members.where("blocks > 1")
     if large.isEmpty():
@@ -251,9 +252,15 @@ def link_classes(classes: DataFrame, percent: int = PERCENT, block: int = BLOCK,
     # Members outside their family's largest component meet all its blocks.
     joined = _labelled(large, links, "component")
     counts = joined.groupBy("family", "component").count()
-    main = counts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    placed = joined.join(main, "family").withColumn("seeks", F.col("component") != F.col("main")).drop("main")
-    return links.union(_search(placed.union(others(placed.where("seeks"))), percent)).checkpoint()
+    main = (counts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
+                                         (F.sum("count") - F.max("count")).alias("seeking")).where("seeking > 0")
+            .withColumn("batches", F.ceil(F.col("seeking") / block).cast("int")))
+    placed = joined.join(main, "family").withColumn("seeks", F.col("component") != F.col("main")).drop("main", "seeking")
+    visitors = others(placed.where("seeks")).withColumn(
+        "batch", F.pmod(F.xxhash64("class_id", F.lit(1)), F.col("batches")).cast("int"))
+    # A block's own members have searched each other; they wait for every batch.
+    hosts = placed.withColumns({"seeks": F.lit(False), "batch": F.explode(F.sequence(F.lit(0), F.col("batches") - 1))})
+    return links.union(_search(hosts.unionByName(visitors), percent)).checkpoint()
 
 
 def _grouped(docs: DataFrame, percent: int, block: int, ties: int) -> DataFrame:

@@ -14,7 +14,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def by_hand(rows):
+def by_hand(rows, percent=75):
     """Sizes and components from all pairs."""
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
@@ -25,7 +25,7 @@ def by_hand(rows):
     for i, s in enumerate(sets):
         for j in {j for x in s for j in lists[x] if j < i}:
             both = len(s & sets[j])
-            if 100 * both >= 75 * (len(s) + len(sets[j]) - both) and group[i] != group[j]:
+            if 100 * both >= percent * (len(s) + len(sets[j]) - both) and group[i] != group[j]:
                 a, b = group[i], group[j]
                 group = [b if g == a else g for g in group]
     least = {}
@@ -73,6 +73,23 @@ def test_long_chain_of_edits_in_small_blocks(spark):
     assert len({c for *_, c in by_hand(rows)}) == 1
 
 
+def test_no_search_grows_with_a_family_of_unlinked_texts(spark, monkeypatch):
+    template = [f"t{i}" for i in range(60)]
+    own = lambda i: [f"o{i}x{k}" for k in range(20)]
+    rows = [(i, " ".join(template + own(i // 2 if i < 20 else i))) for i in range(300)]
+    rows = [(i, f"{text} end{i}") for i, text in rows]
+    largest, search = [], J._search
+
+    def watched(blocks, percent):
+        keys = [c for c in ("family", "block", "batch") if c in blocks.columns]
+        largest.append(blocks.groupBy(*keys).count().agg({"count": "max"}).collect()[0][0])
+        return search(blocks, percent)
+
+    monkeypatch.setattr(J, "_search", watched)
+    assert found(spark, rows, percent=70, block=20, ties=2) == by_hand(rows, 70)
+    assert len(largest) == 2 and max(largest) < 80
+
+
 def test_threshold_is_met_exactly(spark):
     words = [f"y{i}" for i in range(200)]
     rows = [(i, " ".join(words[:n + 4])) for i, n in enumerate([75, 100, 56, 134, 42])]
