@@ -13,7 +13,9 @@ sent where their equals are:
 4. Pieces are dealt to shards by key.  A suffix array and the lengths that
    neighbours in it have in common give the strings that repeat in a shard; a
    shard above a size limit is split, and its parts look each other's strings
-   up by binary search.
+   up by binary search.  A key with more text than a shard holds, such as that
+   of a common footer, has its strings counted by 128-bit hashes instead, which
+   spread over all tasks.
 5. Found ranges go back to the documents, which lose them.
 
 Equal texts are handled as one and count as often as they occur, so a document
@@ -48,15 +50,16 @@ SHARD_BYTES = 4 << 20     # text of one suffix array
 RUNS = "part INT, text_a BINARY, text_b BINARY, first BINARY, count BINARY, key BINARY"
 PIECES = "text_a BIGINT, text_b BIGINT, first BIGINT, count INT, key BIGINT, piece BINARY, name BINARY"
 FOUND = "name BINARY, ranges ARRAY<INT>"
+STRINGS = "name BINARY, at INT, string_a BIGINT, string_b BIGINT"
 
 _PLACE = np.uint64(2 * SEGMENT - 1)
-_BYTE = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE, _OTHER = np.random.default_rng(77).integers(1, 2**63, (2, 256), dtype=np.uint64)
 
 
-def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, length: int, values: np.ndarray = _BYTE) -> np.ndarray:
     """Hash of the ``length`` bytes from each position, by doubling."""
     n = len(data) - length + 1
-    hashes, width, factor = _BYTE[data], 1, 0x9E3779B97F4A7C15
+    hashes, width, factor = values[data], 1, 0x9E3779B97F4A7C15
     total, covered, shift = np.zeros(n, np.uint64), 0, 1
     while True:
         if length & width:
@@ -256,6 +259,38 @@ def _repeated_ranges(length: int, shard_bytes: int):
     return run
 
 
+def _strings(length: int):
+    """Two hashes of every string in a piece and where it starts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_chunks(batch.column("piece").cast(pa.large_binary()), 1 << 20):
+                hashes = [_gram_hashes(texts.data, length, values).view(np.int64) for values in (_BYTE, _OTHER)]
+                at = np.arange(len(hashes[0]))
+                row = np.searchsorted(texts.ends, at, "right")
+                whole = texts.ends[row] - at >= length
+                at, row = at[whole], row[whole]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("name").take(pa.array(texts.first + row)), pa.array(at - texts.starts[row], pa.int32()),
+                     *(pa.array(h[whole]) for h in hashes)], [c.split()[0] for c in STRINGS.split(", ")])
+    return run
+
+
+def _spread_ranges(pieces: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_ranges`` finds, without bringing a key's pieces together."""
+    path = work_dir(pieces.sparkSession, "strings")
+    pieces.select("name", "piece").mapInArrow(_strings(length), STRINGS).write.parquet(path)
+    strings = pieces.sparkSession.read.parquet(path)
+    repeated = strings.groupBy("string_a", "string_b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    starts = (strings.join(repeated, ["string_a", "string_b"], "left_semi")
+              .groupBy("name").agg(F.sort_array(F.collect_list("at")).alias("at")))
+    at = F.col("at")
+    opens = F.filter(at, lambda x, i: F.coalesce(F.get(at, i - 1) != x - 1, F.lit(True)))
+    closes = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
+    runs = starts.select("name", F.flatten(F.zip_with(opens, closes, lambda a, b: F.array(a, b + 1))).alias("ranges"))
+    whole = F.array(F.lit(0), F.octet_length("piece") - length + 1)
+    return runs.union(pieces.where("times > 1").select("name", whole.alias("ranges")))
+
+
 def _text_names():
     """Two hashes and the length name a text."""
     return [F.xxhash64("text").alias("text_a"),
@@ -282,8 +317,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
                                           F.count(F.lit(1)).alias("times"))
     volume = pieces.agg(F.sum(F.octet_length("piece"))).collect()[0][0] or 0
     shards = max(8, -(-volume // shard_bytes))
-    found = (distinct.withColumn("shard", F.pmod("key", F.lit(shards)))
+    large = (distinct.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+             .where(F.col("bytes") > shard_bytes).select("key").checkpoint())
+    found = (distinct.join(large, "key", "left_anti").withColumn("shard", F.pmod("key", F.lit(shards)))
              .groupBy("shard").applyInArrow(_repeated_ranges(length, shard_bytes), FOUND))
+    if not large.isEmpty():
+        found = found.union(_spread_ranges(distinct.join(large, "key", "left_semi"), length))
     span = F.col("ranges")
     at = F.sequence(F.lit(0), F.size(span) - 2, F.lit(2))
     hits = pieces.drop("piece", "key").join(found, "name").select("text_a", "text_b", F.explode(F.transform(at, lambda i: F.struct(

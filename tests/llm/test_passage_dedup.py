@@ -52,6 +52,28 @@ def test_equals_counting_every_string(spark, seed, length, shard):
         assert got[i].n_bytes - got[i].n_removed == len(kept)
 
 
+def test_no_task_holds_all_text_around_a_common_footer(spark, monkeypatch):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    footer = noise(150)
+    texts = [noise(150) + footer + noise(150) for _ in range(120)]
+    texts += [texts[0][60:420] + noise(50), texts[1][100:330] + noise(50)]
+    search = P._repeated_ranges
+
+    def bounded(length, shard_bytes):
+        inner = search(length, shard_bytes)
+
+        def run(table):
+            assert sum(len(p) for p in table.column("piece").to_pylist()) < 4 * shard_bytes
+            return inner(table)
+        return run
+
+    monkeypatch.setattr(P, "_repeated_ranges", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: bytes(r.kept) for r in P.remove_passages(docs, 200, 3000).collect()}
+    assert got == {i: kept for i, (kept, _) in enumerate(by_hand(texts, 200))}
+
+
 def test_stored_query_on_small_tables(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     want = by_hand([d.text for d in docs], P.LENGTH)
