@@ -30,6 +30,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+UNSPACED = r"[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -120,16 +121,19 @@ RULES: tuple[Rule, ...] = (
     Rule("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
     # Shouting: words wholly in capitals are rare in ordinary prose.
     Rule("capitals", lambda: _words_over(0.3, lambda w: (w == F.upper(w)) & (w != F.lower(w)))),
-    # Number tables and separators: most words hold no cased letter.
-    Rule("not_letters", lambda: _words_over(0.5, lambda w: F.upper(w) == F.lower(w))),
+    # Number tables and separators: most words hold no letter of any script.
+    # Only words without a cased letter need the slower search for others.
+    Rule("not_letters", lambda: _words_over(0.5, lambda w: (F.upper(w) == F.lower(w)) & ~w.rlike(r"\p{L}"))),
     # Repeated lines make up more than 60 percent of all lines.
     Rule("repeated_lines", lambda: 100 * F.col("n_dup_lines") > 60 * F.size(F.split("_text", "\n"))),
     # Stuttering: more than three in ten words repeat the word before them.
     Rule("stutter", lambda: 10 * F.size(F.filter(
         F.arrays_zip(F.col("_words").alias("a"), F.slice("_words", 2, F.size("_words")).alias("b")),
         lambda p: p["a"] == p["b"])) > 3 * F.col("n_words")),
-    # Mean word length no prose has: joined words or scattered letters.
-    Rule("word_length", lambda: ((F.col("word_chars") > 15 * F.col("n_words"))
+    # Mean word length no prose has: joined words or scattered letters.  Letters
+    # of scripts written without spaces do not make a word long.
+    Rule("word_length", lambda: (((F.col("word_chars") > 15 * F.col("n_words"))
+                                  & (F.length(F.regexp_replace("_text", UNSPACED, "")) > 15 * F.col("n_words")))
                                  | (F.col("word_chars") < 2 * F.col("n_words")))),
 )
 

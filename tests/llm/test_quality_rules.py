@@ -56,6 +56,16 @@ def test_each_rule_rejects_its_kind_and_prose_stays(spark):
     assert [got[i]["kept"] for i in range(7)] == [True] + [False] * 6
 
 
+def test_prose_in_scripts_without_case_stays(spark):
+    texts = ["النهر الهادئ يمر قرب المطاحن الحجرية القديمة حيث لم يعمل أحد منذ سنوات طويلة",
+             "הנהר השקט מתפתל ליד טחנות אבן ישנות שבהן איש לא עבד כבר שנים רבות",
+             "शांत नदी पुरानी पत्थर की चक्कियों के पास से मुड़ती है जहाँ वर्षों से किसी ने काम नहीं किया",
+             "조용한 강은 오래된 돌 방앗간 옆을 지나 굽이쳐 흐르고 그곳에서는 여러 해 동안 아무도 일하지 않았다",
+             "\n".join(f"安静的河流在第{n}座古老的石磨坊旁转弯,那里已经很多年没有人工作了。" for n in "一二三四五六七八九十百千")]
+    got = judged(spark, texts + ["12 | 34 " * 3 + " ".join(str(i) for i in range(40))])
+    assert [got[i]["rejected_by"] for i in range(6)] == [None] * 5 + ["not_letters"]
+
+
 def test_order_does_not_change_the_verdict(spark):
     texts = [PROSE, PROSE.upper(), PROSE.replace(" ", " | "), "8 9 " * 30, None]
     forward, backward = judged(spark, texts), judged(spark, texts, Q.RULES[::-1])
