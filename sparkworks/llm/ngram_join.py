@@ -305,7 +305,8 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     one of those that share id and text.  Rows without words all stay."""
     rows = (_grouped(docs, PERCENT, BLOCK, TIES).where("component IS NOT NULL")
             .select("component", _row_key(F.col("text_id")).alias("_key")))
-    first = rows.groupBy("component").agg(F.min("_key").alias("first"))
+    # Kept apart from the join, so that Spark can split a large component there.
+    first = rows.groupBy("component").agg(F.min("_key").alias("first")).checkpoint()
     path = work_dir(docs.sparkSession, "copies")
     (rows.join(first, "component").groupBy("_key", (F.col("_key") != F.col("first")).alias("gone"))
      .agg(F.count(F.lit(1)).alias("times")).where("gone OR times > 1").write.parquet(path))
