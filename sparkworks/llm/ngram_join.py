@@ -61,7 +61,12 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     row and a 64-bit name for each row's set."""
     n = len(texts.ends)
     hashes, rows, _ = shingles_of(words_of(texts), n)
-    order = np.argsort((rows.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
+    coarse = (rows.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24))
+    order = np.argsort(coarse)
+    same = coarse[order[1:]] == coarse[order[:-1]]
+    if (same & (hashes[order[1:]] != hashes[order[:-1]])).any():
+        # Different shingles may share the leading bits and stand mixed.
+        order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
@@ -86,7 +91,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _postings(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch.column("text"), 16 << 20):
+            for texts in text_chunks(batch.column("text")):
                 hashes, rows, sizes, names = shingle_sets(texts)
                 # Copies within a chunk would only repeat the same entries.
                 once = np.zeros(len(sizes), bool)
@@ -94,10 +99,8 @@ def _postings(buckets: int):
                 keep = once[rows]
                 hashes, rows = hashes[keep], rows[keep]
                 bucket = ((hashes & np.uint64(0xFFFFFF)) * np.uint64(buckets)) >> np.uint64(24)
-                # The bucket and these 40 bits name a shingle.
-                tokens = (hashes >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
                 yield packed(bucket.astype(np.int64), buckets,
-                             {"classes": names[rows], "sizes": sizes[rows].astype(np.uint32), "tokens": tokens})
+                             {"classes": names[rows], "sizes": sizes[rows].astype(np.uint32), "tokens": hashes})
     return run
 
 
@@ -106,9 +109,7 @@ def _shared(buckets: int):
     more, regrouped by class."""
     def run(table: pa.Table) -> pa.Table:
         classes, sizes = unpacked(table, "classes", np.int64), unpacked(table, "sizes", np.uint32)
-        tokens = np.zeros((len(classes), 8), np.uint8)
-        tokens[:, :5] = unpacked(table, "tokens", np.uint8).reshape(-1, 5)
-        tokens = tokens.view(np.uint64).ravel()
+        tokens = unpacked(table, "tokens", np.uint64)
         order = np.argsort(tokens, kind="stable")
         same = tokens[order[1:]] == tokens[order[:-1]]
         listed = np.zeros(len(tokens), bool)
@@ -123,11 +124,10 @@ def _shared(buckets: int):
         _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         counts = counts[which] if len(tokens) else counts
         keep = counts > 1
-        names = tokens[keep] * np.uint64(buckets) + np.uint64(table.column("part")[0].as_py())
         classes = classes[keep]
         return pa.Table.from_batches([packed(
             (classes.view(np.uint64) % np.uint64(buckets)).astype(np.int64), buckets,
-            {"classes": classes, "sizes": sizes[keep], "tokens": names,
+            {"classes": classes, "sizes": sizes[keep], "tokens": tokens[keep],
              "counts": np.minimum(counts[keep], 2**32 - 1).astype(np.uint32)})])
     return run
 

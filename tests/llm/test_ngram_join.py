@@ -1,10 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from sparkworks.llm import ngram_join as J
 from sparkworks.llm.components import connected_components
+from sparkworks.llm.word_hash import text_chunks
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -90,6 +92,13 @@ def test_no_search_grows_with_a_family_of_unlinked_texts(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) < 80
 
 
+def test_shingles_of_a_text_of_millions_of_words_are_counted_exactly():
+    half = " ".join(map(str, range(2_500_000)))
+    _, _, sizes, _ = J.shingle_sets(next(text_chunks(pa.array([f"{half} {half}"]))))
+    # Both halves have the same shingles; four more cross the middle.
+    assert sizes.tolist() == [2_500_000 - 4 + 4]
+
+
 def test_threshold_is_met_exactly(spark):
     words = [f"y{i}" for i in range(200)]
     rows = [(i, " ".join(words[:n + 4])) for i, n in enumerate([75, 100, 56, 134, 42])]
