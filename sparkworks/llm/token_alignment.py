@@ -34,11 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm.word_hash import text_chunks
+from sparkworks.llm.word_hash import range_hashes, text_chunks
 from sparkworks.session import work_dir
 from sparkworks.sources.tables import read_table
 
-PART = 1 << 20            # characters that a tokenizer gets at once
+PART = 1 << 20            # bytes of text aligned at once
+CACHED_SPANS = 1_000_000
 BLOCK_BYTES = 8 << 20     # text whose links are counted together
 
 COUNTS = "n_a BIGINT, n_b BIGINT, n_groups BIGINT, n_links BIGINT"
@@ -87,34 +88,60 @@ class Encoders:
         names = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
         self.b = Pieces([bytes([int(name[3:5], 16)]) if self._b.is_byte(i) else name.replace("▁", " ").encode()
                          for i, name in enumerate(names)])
-        # Without such pieces no token reaches over a space into the next word.
-        self._divisible = not any("▁" in name.lstrip("▁") for name in names)
-
-    def _parts(self, text: str) -> list[str]:
-        """A very long text cut before spaces between two letters."""
-        parts, at = [], 0
-        while self._divisible and len(text) - at > PART:
-            cut = text.find(" ", at + PART)
-            while cut > 0 and not (text[cut - 1: cut].isalpha() and text[cut - 1: cut].isascii()
-                                   and text[cut + 1: cut + 2].isalpha() and text[cut + 1: cut + 2].isascii()):
-                cut = text.find(" ", cut + 1)
-            if cut < 0:
-                break
-            parts.append(text[at:cut])
-            at = cut + 1
-        return [*parts, text[at:]]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts by both tokenizers, each with the number per text."""
-        parts = [self._parts(t) for t in texts]
-        flat = [p for ps in parts for p in ps]
-        ends = np.cumsum([len(ps) for ps in parts])
-        out = []
-        for rows in ([e.ids for e in self._a.encode_batch_fast([" " + p for p in flat], add_special_tokens=False)],
-                     self._b.encode(flat, num_threads=1)):
-            sizes = np.cumsum([len(r) for r in rows])[ends - 1]
-            out += [np.fromiter((i for r in rows for i in r), np.int64, int(sizes[-1])), np.diff(sizes, prepend=0)]
-        return tuple(out)
+        if any("▁" in name.lstrip("▁") for name in names):
+            raise ValueError("pieces that reach over a space into the next word aren't supported")
+        self._space = self._b.piece_to_id("▁")
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._stores = [(np.zeros(0, np.int32), np.zeros(1, np.int64))] * 2
+
+    def _learn(self, hashes: np.ndarray, spans: list[str]) -> None:
+        # The model puts the first space there itself.
+        rows = ([e.ids for e in self._a.encode_batch_fast(spans, add_special_tokens=False)],
+                [r or [self._space] for r in self._b.encode([s[1:] for s in spans], num_threads=1)])
+        slots = np.arange(len(spans)) + len(self._stores[0][1]) - 1
+        self._stores = [(np.concatenate([ids, np.fromiter((i for r in new for i in r), np.int32)]),
+                         np.concatenate([ends, ends[-1] + np.cumsum([len(r) for r in new])]))
+                        for (ids, ends), new in zip(self._stores, rows)]
+        known = np.concatenate([self._known, hashes])
+        order = np.argsort(known)
+        self._known, self._slot = known[order], np.concatenate([self._slot, slots])[order]
+
+    def encode(self, data: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        """Ids of all texts by both tokenizers, each with the number per text.
+        ``data`` holds the texts, a space before each.  Every different span
+        from one space to the next is encoded once."""
+        ends = np.cumsum(sizes)
+        starts = np.union1d(np.flatnonzero(divides(data)), (ends - sizes)[sizes > 0])
+        hashes, first, which = np.unique(range_hashes(data, starts), return_index=True, return_inverse=True)
+        if len(self._known) > CACHED_SPANS:
+            self._forget()
+        at = np.searchsorted(self._known, hashes)
+        new = np.append(self._known, np.uint64(0))[at] != hashes
+        new |= at == len(self._known)
+        if new.any():
+            stops = np.append(starts[1:], len(data))
+            self._learn(hashes[new], [data[starts[i]: stops[i]].tobytes().decode() for i in first[new]])
+            at = np.searchsorted(self._known, hashes)
+        slots, text, out = self._slot[at][which], np.searchsorted(ends, starts, "right"), []
+        for ids, cuts in self._stores:
+            lengths = cuts[slots + 1] - cuts[slots]
+            skipped = np.cumsum(lengths) - lengths
+            out += [ids[np.repeat(cuts[slots] - skipped, lengths) + np.arange(int(lengths.sum()))].astype(np.int64),
+                    np.bincount(text, weights=lengths, minlength=len(sizes)).astype(np.int64)]
+        return out
+
+
+def divides(data: np.ndarray) -> np.ndarray:
+    """Whether no token of either kind reaches from before a byte to after it:
+    at a space, unless the character before it may be white space too, of which
+    Unicode has more kinds."""
+    lead = np.concatenate([np.zeros(3, np.uint8), data])
+    one, two, three = lead[2:-1], lead[1:-2], lead[:-3]
+    plain = (one > 32) & (one < 127)
+    return (data == 32) & (plain | ((one > 127) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3) | (two < 128))))
 
 
 @lru_cache(maxsize=2)
@@ -129,16 +156,21 @@ def uncommon_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int], l
     left, right = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
     a, b = a.tolist(), b.tolist()
     own_a, at_b, at_a, own_b = [], [], [], []
+    number, n, m = int.from_bytes, len(a), len(b)
     i = j = 0
-    while i < len(a):
-        step = 1
-        while i < len(a) and left[4 * i: 4 * (i + step)] == right[4 * j: 4 * (j + step)]:
+    while i < n:
+        step = 16
+        while i < n:
+            if i + step > n or j + step > m:
+                step = min(n - i, m - j)
+            # Slices as numbers: the highest bit that differs shows how far they agree.
+            differ = number(left[4 * i: 4 * (i + step)], "big") ^ number(right[4 * j: 4 * (j + step)], "big")
+            if differ:
+                agree = step - (differ.bit_length() + 31) // 32
+                i, j = i + agree, j + agree
+                break
             i, j, step = i + step, j + step, 2 * step
-        while step > 1:
-            step //= 2
-            if left[4 * i: 4 * (i + step)] == right[4 * j: 4 * (j + step)]:
-                i, j = i + step, j + step
-        if i >= len(a):
+        if i >= n:
             break
         x, y = a[i], b[j]
         while x != y:
@@ -183,7 +215,7 @@ def align(encoders: Encoders, texts: list[str]) -> Aligned:
     spaced = [b" " + t.encode() if t else b"" for t in texts]
     sizes = np.array([len(t) for t in spaced])
     data = np.frombuffer(b"".join(spaced), np.uint8)
-    ids_a, n_a, ids_b, n_b = encoders.encode(texts)
+    ids_a, n_a, ids_b, n_b = encoders.encode(data, sizes)
     good = (_given_back(encoders.a, ids_a, n_a, data, sizes) & _given_back(encoders.b, ids_b, n_b, data, sizes) & (sizes > 0))
     ids_a, ids_b = ids_a[np.repeat(good, n_a)], ids_b[np.repeat(good, n_b)]
     n_a, n_b = n_a * good, n_b * good

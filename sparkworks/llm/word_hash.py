@@ -110,6 +110,16 @@ def words_of(texts: Texts, lower: bool = True) -> Words:
     return Words(starts, stops, rows, mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next, the last one to the end."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    values = _BYTE[data[starts[0]:]] * _powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(values, starts - starts[0]) + lengths.astype(np.uint64))
+
+
 def shingles_of(words: Words, n_rows: int, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of every ``width``-word shingle with its row and first word.  A
     row with fewer words has its whole word sequence as one shingle."""

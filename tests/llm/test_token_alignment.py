@@ -91,10 +91,19 @@ def test_empty_table_and_table_without_tokens(spark, tmp_path, files):
         assert sorted(map(tuple, got)) == [(i, 0, 0, 0, 0, 0, 0, "") for i, _ in rows]
 
 
-def test_very_long_texts_are_cut_without_effect(files, monkeypatch):
-    encoders = A.Encoders(*files)
-    texts = ["Words of a long text, 12 of them; don't split  badly. " * 60, "é word  x " * 50, "nospace" * 80]
-    whole = encoders.encode(texts)
-    monkeypatch.setattr(A, "PART", 40)
-    assert max(len(encoders._parts(t)) for t in texts) > 20
-    assert all((x == y).all() for x, y in zip(whole, encoders.encode(texts)))
+SPACED = st.text(alphabet=" \t\n\u00a0\u2009\u3000\u0085\x1fa1'é.▁”かs", max_size=30) | st.text(max_size=30)
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(SPACED, max_size=5))
+def test_spans_encode_like_whole_texts(files, texts):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    texts = [t.encode("utf-8", "ignore").decode() for t in texts]
+    encoders, a, b = A._encoders(*files), Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    a.encode_special_tokens = True
+    spaced = [b" " + t.encode() if t else b"" for t in texts]
+    ids_a, n_a, ids_b, n_b = encoders.encode(np.frombuffer(b"".join(spaced), np.uint8), np.array([len(t) for t in spaced], np.int64))
+    want = [[a.encode(" " + t, add_special_tokens=False).ids if t else [] for t in texts], [b.encode(t) for t in texts]]
+    for ids, counts, rows in ((ids_a, n_a, want[0]), (ids_b, n_b, want[1])):
+        assert ids.tolist() == sum(rows, []) and counts.tolist() == [len(r) for r in rows]
