@@ -166,3 +166,19 @@ TOP_K_SORTED_SQL = """
 SELECT movieid, count(*) AS count FROM film_ratings GROUP BY movieid
 ORDER BY count DESC, movieid LIMIT 10
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH rated AS (SELECT DISTINCT movieid, userid FROM film_ratings),
+sizes AS (SELECT movieid, count(*) AS viewers FROM rated GROUP BY movieid),
+pairs AS (
+  SELECT a.movieid, b.movieid AS similar_id, count(*) AS common
+  FROM rated a JOIN rated b ON a.userid = b.userid AND a.movieid <> b.movieid
+  GROUP BY a.movieid, b.movieid HAVING count(*) >= 2),
+scored AS (
+  SELECT p.movieid, similar_id, common, common / (x.viewers + y.viewers - common) AS similarity
+  FROM pairs p JOIN sizes x ON x.movieid = p.movieid JOIN sizes y ON y.movieid = p.similar_id)
+SELECT movieid, CAST(row_number() OVER w AS INT) AS rank, similar_id, common, similarity
+FROM scored
+WINDOW w AS (PARTITION BY movieid ORDER BY similarity DESC, similar_id)
+QUALIFY rank <= 10
+"""
