@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkworks.plans.cells import rejection_reason, resolve_cells
 from sparkworks.plans.text_index import word_tokens
-from sparkworks.plans.traffic import parse_flow_lines
+from sparkworks.plans.traffic import FIRST_MS, LAST_MS, parse_flow_lines
+from sparkworks.streaming.compacted_table import CompactedTable
 from sparkworks.streaming.keyed_table import batch_writer, create_keyed_table, read_keyed_table
 
 FLOW_LINES_SCHEMA = "log_file STRING, line_no BIGINT, line STRING"
@@ -35,6 +36,8 @@ MUTATIONS_SCHEMA = ("seq BIGINT, op STRING, row_key STRING, family STRING, quali
 TOTALS_SCHEMA = "subscriber STRING, up BIGINT, down BIGINT, total BIGINT"
 WORDS_SCHEMA = "word STRING, n BIGINT"
 MOVIES_SCHEMA = "movieid BIGINT, ratings BIGINT, valued BIGINT, value_sum DOUBLE"
+# How far a log line's time may lie ahead of the clock.
+AHEAD_MS = 86_400_000
 HOURLY_SCHEMA = "hour TIMESTAMP, lines BIGINT, up BIGINT, down BIGINT, total BIGINT"
 CELL_LOG_SCHEMA = "kind STRING, row_key STRING, family STRING, qualifier STRING, value STRING, seq BIGINT"
 
@@ -80,13 +83,16 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 # ---------------------------------------------------------------------------
 # Traffic totals per subscriber.
 
+def _totals(parsed: DataFrame) -> DataFrame:
+    return (parsed.where(F.col("reason").isNull()).groupBy("subscriber")
+            .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+            .withColumn("total", F.col("up") + F.col("down")))
+
+
 def start_traffic_totals_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1,
                                 available_now: bool = True) -> list[StreamingQuery]:
     parsed = parse_flow_lines(_source(spark, paths.source, FLOW_LINES_SCHEMA, files_per_batch))
-    totals = (parsed.where(F.col("reason").isNull()).groupBy("subscriber")
-              .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-              .withColumn("total", F.col("up") + F.col("down")))
-    queries = [_upsert(totals, paths, "traffic_totals", available_now)]
+    queries = [_upsert(_totals(parsed), paths, "traffic_totals", available_now)]
     if paths.quarantine:
         bad = parsed.where(F.col("reason").isNotNull()).select("log_file", "line_no", "reason", "line")
         queries.append(_quarantine(bad, paths, "traffic_bad_lines", available_now))
@@ -97,6 +103,23 @@ def read_traffic_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_keyed_table(spark, table, TOTALS_SCHEMA, ["subscriber"])
 
 
+def compacted_traffic_totals(spark: SparkSession, path: str) -> CompactedTable:
+    return CompactedTable(spark, path, TOTALS_SCHEMA, ["subscriber"])
+
+
+def start_compacted_traffic_totals_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1,
+                                          available_now: bool = True) -> list[StreamingQuery]:
+    """Like :func:`start_traffic_totals_stream`, into a table that can be folded
+    to one row per subscriber at any time (``compacted_traffic_totals(...).compact()``)."""
+    table = compacted_traffic_totals(spark, paths.table)
+    table.create()
+    parsed = parse_flow_lines(_source(spark, paths.source, FLOW_LINES_SCHEMA, files_per_batch))
+    writer = (_totals(parsed).writeStream.outputMode("update").queryName("compacted_traffic_totals")
+              .option("checkpointLocation", f"{paths.checkpoint}/table").foreachBatch(table.write_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return [writer.start()]
+
+
 # ---------------------------------------------------------------------------
 # Hourly traffic with an event-time watermark.
 
@@ -106,16 +129,27 @@ def start_traffic_hourly_stream(spark: SparkSession, paths: StreamPaths, latenes
     """Hourly totals by event time.  Lines whose time is older than the
     watermark (largest time seen minus ``lateness``) when they arrive are
     left out; an hour's row keeps updating until the watermark passes it,
-    after which its state is dropped."""
+    after which its state is dropped.
+
+    A time outside the years 1 to 9999, or more than ``AHEAD_MS`` ahead of the
+    clock, would end the stream or move the watermark past all other lines.
+    Such lines are not counted and go to the quarantine folder."""
     parsed = parse_flow_lines(_source(spark, paths.source, FLOW_LINES_SCHEMA, files_per_batch))
-    timed = (parsed.where(F.col("reason").isNull() & F.col("ts_ms").isNotNull())
-             .withColumn("event_time", F.timestamp_millis("ts_ms")))
+    latest = F.least(F.lit(LAST_MS), F.unix_millis(F.current_timestamp()) + AHEAD_MS)
+    given = parsed.where(F.col("reason").isNull() & F.col("ts_ms").isNotNull())
+    usable = F.col("ts_ms").between(F.lit(FIRST_MS), latest)
+    timed = given.withColumn("event_time", F.when(usable, F.timestamp_millis(F.when(usable, F.col("ts_ms"))))).where(
+        F.col("event_time").isNotNull())
     hourly = (timed.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
               .select(F.col("w.start").alias("hour"), "lines", "up", "down",
                       (F.col("up") + F.col("down")).alias("total")))
-    return [_upsert(hourly, paths, "traffic_hourly", available_now)]
+    queries = [_upsert(hourly, paths, "traffic_hourly", available_now)]
+    if paths.quarantine:
+        bad = given.where(~usable).select("log_file", "line_no", F.lit("bad_time").alias("reason"), "line")
+        queries.append(_quarantine(bad, paths, "traffic_bad_times", available_now))
+    return queries
 
 
 def read_traffic_hourly(spark: SparkSession, table: str) -> DataFrame:

@@ -94,3 +94,21 @@ def test_word_count_and_movie_streams_match_batch(spark, tmp_path):
     S.run_until_caught_up(S.start_movie_ratings_stream(spark, movies, files_per_batch=1))
     got = {r.movieid: (r.ratings, r.avg_rating) for r in S.read_movie_ratings(spark, movies.table).collect()}
     assert got == {10: (3, 4.0), 11: (1, 2.0)}
+
+
+def _hour(n):
+    return 1_699_999_200_000 + n * 3_600_000
+
+
+def test_hourly_stream_survives_impossible_and_future_times(spark, tmp_path):
+    paths = _paths(tmp_path, quarantine=True)
+    start = lambda: S.run_until_caught_up(S.start_traffic_hourly_stream(spark, paths, lateness="1 hour"))
+    _drop(spark, [("f", 1, _line("1", "1", "0", str(_hour(0)))), ("f", 2, _line("1", "2", "0", "99999999999999999")),
+                  ("f", 3, _line("1", "4", "0", "253402300799999"))], S.FLOW_LINES_SCHEMA, paths.source, "p1")
+    start()
+    _drop(spark, [("g", 1, _line("1", "8", "0", str(_hour(0) + 5))), ("g", 2, _line("1", "16", "0", str(_hour(1))))],
+          S.FLOW_LINES_SCHEMA, paths.source, "p2")
+    start()
+    assert sorted((r.lines, r.up) for r in S.read_traffic_hourly(spark, paths.table).collect()) == [(1, 16), (2, 9)]
+    bad = spark.read.parquet(paths.quarantine).collect()
+    assert sorted((r.line_no, r.reason) for r in bad) == [(2, "bad_time"), (3, "bad_time")]
