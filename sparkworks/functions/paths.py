@@ -48,6 +48,18 @@ def is_at_or_under(path, root: str) -> Column:
     return (p == F.lit(root)) | p.startswith(_below(root))
 
 
+def uri_is_under(child, parent: str) -> Column:
+    """Whether URI ``child`` is at or below URI ``parent``.  Both need a scheme
+    and an absolute path; a relative one is an error, not false."""
+    import re
+    absolute = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?/"
+    if not re.match(absolute, parent):
+        raise ValueError(f"not an absolute URI: {parent}")
+    c = _col(child)
+    return (F.when(c.rlike(absolute), is_at_or_under(strip_trailing_slash(c), strip_trailing_slash_text(parent)))
+            .when(c.isNotNull(), F.raise_error(F.concat(F.lit("not an absolute URI: "), c)).cast("boolean")))
+
+
 def rebase(path, src_root: str, dst_root: str) -> Column:
     """Rebase a path from the parent of ``src_root``: copying ``/a/src`` to
     ``/b`` sends ``/a/src/x`` to ``/b/src/x``.  Only a bare root ends in '/';

@@ -38,18 +38,25 @@ def whitespace_tokens(text) -> Column:
 
 
 def split_drop_trailing(text, sep: str) -> Column:
-    """Split on each single ``sep`` (one literal character); leading and
+    """Split on each single ``sep`` (literal text); leading and
     inner empty fields stay, trailing empty fields are dropped.  Text made
     only of separators gives an empty array and empty text gives ``['']``.
     """
     t = _col(text)
-    escaped = "\\" + sep if sep in r".$|()[]{}^?*+\\" else sep
+    escaped = "".join("\\" + c if c in r".$|()[]{}^?*+\\" else c for c in sep)
     stripped = F.when(t.endswith(sep), F.regexp_replace(t, f"(?:{escaped})+$", "")).otherwise(t)
     return (F.when(t == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, escaped, -1)))
 
 
+def one_line(text) -> Column:
+    """Text without line breaks: LF, CR and backslash written as ``\\n``,
+    ``\\r`` and ``\\\\``."""
+    t = F.replace(_col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(t, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def strict_long(text) -> Column:
     """Parse a decimal integer (sign and surrounding spaces allowed) into a
     BIGINT; anything else, including values outside BIGINT, gives null."""

@@ -53,6 +53,20 @@ def current_listing(listing: DataFrame) -> DataFrame:
     return latest.select(*LISTING_COLUMNS)
 
 
+def current_within(listing: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Current entries among the named paths and all that were ever listed
+    right below them.
+
+    The names reach the scan, and only the paths found there are settled, so the
+    rest of the listing is never shuffled.  An entry that moved to another
+    folder since is settled by all its rows and shows its present one.
+    """
+    forms = [f for n in names for f in (strip_trailing_slash_text(n), strip_trailing_slash_text(n) + "/")]
+    touched = (listing.where(F.col("path").isin(*forms) | F.col("parent").isin(*forms))
+               .select(strip_trailing_slash("path").alias("_path")).distinct())
+    return current_listing(listing.join(touched, strip_trailing_slash("path") == F.col("_path"), "left_semi"))
+
+
 def _copy_pairs(current: DataFrame, src_root: str, dst_root: str) -> DataFrame:
     src_root = strip_trailing_slash_text(src_root)
     dst_root = strip_trailing_slash_text(dst_root)
@@ -197,6 +211,10 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_listing(read_table(spark, base_dir, "fs_listing"))
 
 
+def _within(spark: SparkSession, base_dir: str, names: Sequence[str]) -> DataFrame:
+    return current_within(read_table(spark, base_dir, "fs_listing"), names)
+
+
 def run_listing_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return _current(spark, base_dir)
 
@@ -219,11 +237,11 @@ def run_stale_backups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_manifest_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    return manifest_match(_current(spark, base_dir), MATCH_DIR, MATCH_PATTERN)
+    return manifest_match(_within(spark, base_dir, [MATCH_DIR]), MATCH_DIR, MATCH_PATTERN)
 
 
 def run_manifest_exclude(spark: SparkSession, base_dir: str) -> DataFrame:
-    return manifest_exclude(_current(spark, base_dir), MATCH_DIR, MATCH_PATTERN)
+    return manifest_exclude(_within(spark, base_dir, [MATCH_DIR]), MATCH_DIR, MATCH_PATTERN)
 
 
 def run_folder_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +254,7 @@ def run_tree_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_file_stats(spark: SparkSession, base_dir: str, paths: Sequence[str] = STAT_PATHS) -> DataFrame:
     named = spark.createDataFrame([(p,) for p in paths], "path string")
-    return file_stats(_current(spark, base_dir), named)
+    return file_stats(_within(spark, base_dir, paths), named)
 
 
 def run_largest_file_per_folder(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,4 +305,5 @@ def run_path_rebase(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_path_is_under(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_path_parts(spark, base_dir).select("path", "under_source")
+    from sparkworks.functions.paths import uri_is_under
+    return _current(spark, base_dir).select("path", uri_is_under("path", SOURCE_ROOT).alias("under_source"))

@@ -23,12 +23,14 @@ reduced (word, doc, tf) rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.functions.text import (first_line, is_blank, split_drop_trailing,
+from sparkworks.functions.paths import name_of
+from sparkworks.functions.text import (first_line, is_blank, one_line, split_drop_trailing,
                                        strip_bom, whitespace_tokens)
 from sparkworks.operators import top_k
 from sparkworks.sources.tables import read_table
@@ -164,15 +166,31 @@ def file_lines(docs: DataFrame) -> DataFrame:
 
 
 def merge_files(docs: DataFrame, target: str, parts: int = 8) -> DataFrame:
-    """Compact many small files into ``parts`` text files ordered by path
-    then line position across the parts (range partitioning, then a sort
-    inside each part).  Fails if ``target`` exists.  Returns the lines."""
-    lines = file_lines(docs)
-    (lines.repartitionByRange(parts, "path", "pos")
-          .sortWithinPartitions("path", "pos")
-          .select("line")
-          .write.mode("errorifexists").text(target))
-    return lines
+    """Compact many small files into ``parts`` text files ordered by path then
+    line position across the parts, and return the written lines with their
+    file and position: (path, pos, line).
+
+    An existing ``target`` is replaced as a whole once the new parts are
+    complete; its old version is kept beside it under a hidden name.
+    """
+    from sparkworks.session import work_dir
+    from sparkworks.sources.filesystem import FolderSwap, read_part_lines
+    spark = docs.sparkSession
+    swap = FolderSwap(target, uuid.uuid4().hex[:12])
+    swap.recover()
+    path = work_dir(spark, "merged-lines")
+    # The id counts a partition's rows in its lower 33 bits.
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    (file_lines(docs).repartitionByRange(parts, "path", "pos").sortWithinPartitions("path", "pos")
+     .select("path", "pos", "line", F.spark_partition_id().alias("part"), number.alias("number")).write.parquet(path))
+    ordered = spark.read.parquet(path)
+    (ordered.select("part", "number", "line").repartitionById(parts, F.col("part")).sortWithinPartitions("number")
+     .select("line").write.mode("errorifexists").text(swap.next))
+    swap.finish()
+    from sparkworks.plans.transfer import list_tree
+    written = (list_tree(spark, [target]).where(name_of("path").startswith("part-")).select("path").repartition(parts)
+               .mapInPandas(read_part_lines, "part INT, number BIGINT, line STRING"))
+    return written.join(ordered.drop("line"), ["part", "number"]).select("path", "pos", "line")
 
 
 def word_count_lines(docs: DataFrame) -> DataFrame:
@@ -214,14 +232,16 @@ def run_inverted_index_job(spark: SparkSession, settings_path: str) -> None:
     """The inverted-index job driven by a settings file: reads every file
     of ``input`` whole, keyed by base name, splits on ``delimiter`` and
     writes one ``word:(doc,tf),...`` line per word to ``output``, which
-    must not exist."""
+    must not exist.  Line breaks inside words are written as ``\\n`` and
+    ``\\r``, backslashes as ``\\\\``."""
     settings = read_settings(spark, settings_path)
     docs = _every_file(spark, settings["input"])
     tokens = docs.select(base_name("path").alias("doc"),
                          F.explode(split_drop_trailing(F.col("content"),
                                                        settings["delimiter"])).alias("word"))
     tf = tokens.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf"))
-    write_text_lines(render_postings(postings_from_tf(tf)), settings["output"])
+    lines = render_postings(postings_from_tf(tf)).select(one_line("line").alias("line"))
+    write_text_lines(lines, settings["output"])
 
 
 # ---------------------------------------------------------------------------

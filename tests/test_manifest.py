@@ -68,3 +68,33 @@ def test_siblings_and_patterns(spark):
     assert match == {"/d/a-0000", "/d/c-0000x"} and rest == {"/d/b-0001"}
     assert {r.path for r in M.manifest_siblings(cur, "/d/a-0000").collect()} == {"/d/b-0001", "/d/c-0000x"}
     assert M.manifest_siblings(cur, "/d/").count() == 0
+
+
+def test_folder_queries_settle_only_what_was_listed_there(spark):
+    import datetime as dt
+    from sparkworks.plans import manifest as M
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [("h://x/a", "h://x", True, 1), ("h://x/a/1", "h://x/a", False, 1), ("h://x/a/2/", "h://x/a/", True, 1),
+            ("h://x/a/3", "h://x/a", False, 1), ("h://x/a/3", "h://x/b", False, 2),        # left the folder
+            ("h://x/a/4", "h://x/b", False, 1), ("h://x/a/4", "h://x/a", False, 2), ("h://x/b/9", "h://x/b", False, 1)]
+    listing = spark.createDataFrame([(p, q, d, False, 5, 6, day(t)) for p, q, d, t in rows],
+                                    "path string, parent string, is_dir boolean, is_link boolean, size long, mtime_ms long, listed_at timestamp")
+    few = M.current_within(listing, ["h://x/a/"])
+    assert sorted(r.path for r in few.collect()) == ["h://x/a", "h://x/a/1", "h://x/a/2", "h://x/a/3", "h://x/a/4"]
+    for job in (lambda c: M.manifest_match(c, "h://x/a", "*a/*"), lambda c: M.manifest_exclude(c, "h://x/a", "*3*"),
+                lambda c: M.file_stats(c, spark.createDataFrame([("h://x/a",)], "path string")).select("path")):
+        assert sorted(job(few).collect()) == sorted(job(M.current_listing(listing)).collect())
+    assert sorted(r.path for r in M.manifest_match(few, "h://x/a", "*a/*").collect()) == ["h://x/a/1", "h://x/a/2", "h://x/a/4"]
+
+
+def test_relative_uris_are_refused(spark):
+    import pytest
+    from sparkworks.functions.paths import uri_is_under
+    under = lambda *uris: [r.u for r in spark.createDataFrame([(u,) for u in uris], "p string").select(
+        uri_is_under("p", "h://x/a/").alias("u")).collect()]
+    assert under("h://x/a", "h://x/a/b", "h://x/ab", None) == [True, True, False, None]
+    with pytest.raises(ValueError):
+        uri_is_under("p", "a/b")
+    for relative in ("a/b", "/a/b", "h:a"):
+        with pytest.raises(Exception, match="not an absolute URI"):
+            under(relative)

@@ -88,8 +88,49 @@ def test_merge_files_parts_in_order(spark, sf001, tmp_path):
     assert len(parts) == 8
     data = b"".join(open(p, "rb").read() for p in parts)
     assert data == b"".join((r[2] + "\n").encode("utf-8") for r in ordered)
-    with pytest.raises(Exception):
-        X.merge_files(docs, target, parts=8)
+
+
+def _files(spark, **texts):
+    return spark.createDataFrame([(f"/d/{n}", t) for n, t in texts.items()], "path string, content string")
+
+
+def test_merge_replaces_an_existing_folder(spark, tmp_path, monkeypatch):
+    from sparkworks.sources.filesystem import FolderSwap
+    target = tmp_path / "merged"
+    read = lambda: b"".join(open(p, "rb").read() for p in text_parts(str(target)))
+    X.merge_files(_files(spark, a="1\n2", b="3\r\n"), str(target), parts=2)
+    assert read() == b"1\n2\n3\r\n"
+    rows = X.merge_files(_files(spark, c="4\n\n5", d="\\ é\u2028x"), str(target), parts=2)
+    want = [("/d/c", 0, "4"), ("/d/c", 1, ""), ("/d/c", 2, "5"), ("/d/d", 0, "\\ é\u2028x")]
+    assert read() == "4\n\n5\n\\ é\u2028x\n".encode() and sorted(map(tuple, rows.collect())) == want
+    # A stop between the two moves: the next run finds the complete new version.
+    move, moved = FolderSwap._move, []
+
+    def stop_at_second(source, goal):
+        if moved:
+            raise KeyboardInterrupt
+        moved.append(goal)
+        move(source, goal)
+
+    monkeypatch.setattr(FolderSwap, "_move", staticmethod(stop_at_second))
+    with pytest.raises(KeyboardInterrupt):
+        X.merge_files(_files(spark, e="6"), str(target), parts=2)
+    monkeypatch.setattr(FolderSwap, "_move", staticmethod(move))
+    assert not target.exists()
+    FolderSwap(str(target), "x").recover()
+    assert read() == b"6\n"
+    X.merge_files(_files(spark, f="7"), str(target), parts=2)
+    assert read() == b"7\n"
+
+
+def test_index_job_keeps_words_with_line_breaks_whole(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "f").write_bytes(b"a\nb::c\\::a\nb::x\r::")
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"input": "%s", "output": "%s", "delimiter": "::"}' % (tmp_path / "in", tmp_path / "out"))
+    X.run_inverted_index_job(spark, str(settings))
+    text = "".join(open(p, newline="").read() for p in text_parts(str(tmp_path / "out")))
+    assert sorted(text.split("\n")) == ["", "a\\nb:(f,2)", "c\\\\:(f,1)", "x\\r:(f,1)"]
 
 
 def test_inverted_index_job_from_settings(spark, tmp_path):
