@@ -7,9 +7,10 @@
     python -m sparkworks inverted-index SETTINGS_JSON
     python -m sparkworks merge-files DOCS_DIR OUT_DIR [--parts 8]
     python -m sparkworks copy-tree SRC DST [--tasks 8] [--ignore-errors]
+    python -m sparkworks sync-tree SRC DST [--tasks 8] [--ignore-errors]
     python -m sparkworks cells-apply NAMESPACE.TABLE LOG_PARQUET TABLE_DIR [--quarantine DIR]
 
-Output folders must not exist.  The session comes from ``spark-submit`` or
+Output folders must not exist, but merge-files replaces its own.  The session comes from ``spark-submit`` or
 is created with the recommended settings.
 """
 
@@ -39,11 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("input")
     m.add_argument("output")
     m.add_argument("--parts", type=int, default=8)
-    c = sub.add_parser("copy-tree", help="copy a tree byte for byte")
-    c.add_argument("src")
-    c.add_argument("dst")
-    c.add_argument("--tasks", type=int, default=8)
-    c.add_argument("--ignore-errors", action="store_true")
+    for name, what in (("copy-tree", "copy a tree byte for byte"), ("sync-tree", "copy the new and changed files of a tree")):
+        c = sub.add_parser(name, help=what)
+        c.add_argument("src")
+        c.add_argument("dst")
+        c.add_argument("--tasks", type=int, default=8)
+        c.add_argument("--ignore-errors", action="store_true")
     k = sub.add_parser("cells-apply", help="apply a mutation log to a stored cell table")
     k.add_argument("table", help="NAMESPACE.TABLE")
     k.add_argument("log", help="parquet folder of mutations")
@@ -84,10 +86,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         table = apply_mutation_log(spark, namespace, name, spark.read.parquet(args.log),
                                    args.location, quarantine=args.quarantine)
         print(f"cells\t{table.count()}")
-    elif args.job == "copy-tree":
-        from sparkworks.plans.transfer import copy_report_summary, copy_tree
-        report = copy_tree(spark, args.src, args.dst, num_tasks=args.tasks,
-                           ignore_errors=args.ignore_errors)
+    elif args.job in ("copy-tree", "sync-tree"):
+        from sparkworks.plans.transfer import copy_report_summary, copy_tree, sync_tree
+        copy = copy_tree if args.job == "copy-tree" else sync_tree
+        report = copy(spark, args.src, args.dst, num_tasks=args.tasks,
+                      ignore_errors=args.ignore_errors)
         for row in copy_report_summary(report).orderBy("status").collect():
             print(f"{row.status}\t{row.entries}\t{row.bytes}")
     return 0

@@ -82,3 +82,43 @@ def test_small_budget_needs_rounds_but_lists_the_same(spark, tmp_path):
     full = sorted(tuple(r) for r in T.list_tree(spark, [src]).collect())
     tiny = sorted(tuple(r) for r in T.list_tree(spark, [src], budget=1).collect())
     assert full == tiny and len(full) == 10
+
+
+def test_sync_copies_only_new_and_changed_files(spark, tmp_path):
+    src, dst = _tree(tmp_path)
+    os.utime(os.path.join(dst, "src", "a.txt"), (1, 1))
+    status = lambda report: {r.dst[len(dst) + 5:]: r.status for r in report.collect()}
+    first = status(T.sync_tree(spark, src, dst, num_tasks=3))
+    assert first == {"a.txt": "updated", "packed.gz": "copied", "sub": "dir", "sub/deep": "dir", "sub/deep/b c+d.bin": "copied",
+                     "empty_dir": "dir", "empty.txt": "copied", "_SUCCESS": "copied", ".hidden": "copied", "extra.txt": "extra", "": "same"}
+    assert open(os.path.join(dst, "src", "a.txt"), "rb").read() == b"new contents"
+    assert set(status(T.sync_tree(spark, src, dst)).values()) == {"same", "extra"}
+    with open(os.path.join(src, "sub", "deep", "b c+d.bin"), "ab") as f:
+        f.write(b"more")
+    third = status(T.sync_tree(spark, src, dst))
+    assert {p for p, s in third.items() if s not in ("same", "extra")} == {"sub/deep/b c+d.bin"}
+    assert open(os.path.join(dst, "src", "sub", "deep", "b c+d.bin"), "rb").read().endswith(b"more")
+
+
+def test_sync_takes_up_what_a_failed_run_left(spark, tmp_path):
+    src, dst = _tree(tmp_path)
+    # A folder stands where a file belongs.
+    blocked = os.path.join(dst, "src", "packed.gz")
+    os.makedirs(os.path.join(blocked, "x"))
+    report = {os.path.basename(r.dst): r.status for r in T.sync_tree(spark, src, dst, ignore_errors=True).collect()}
+    assert report["packed.gz"] == "failed" and report[".hidden"] == "copied"
+    with pytest.raises(OSError, match="copy failed"):
+        T.sync_tree(spark, src, dst)
+    os.rename(blocked, os.path.join(str(tmp_path), "aside"))
+    report = T.sync_tree(spark, src, dst).collect()
+    assert [os.path.basename(r.dst) for r in report if r.status == "copied"] == ["packed.gz"]
+
+
+def test_tasks_get_similar_numbers_of_bytes(spark):
+    from pyspark.sql import functions as F
+    files = spark.createDataFrame([("big", 400 << 20), ("half", 200 << 20)] + [(f"f{i}", 1 << 20) for i in range(1000)], "src string, size long")
+    spread = T.spread_by_bytes(files, 8).groupBy(F.spark_partition_id().alias("p")).agg(F.sum("size").alias("n"), F.count("*").alias("files"))
+    sizes = sorted(r.n >> 20 for r in spread.collect())
+    # 1,600 MB: the largest file fills two tasks' share alone, the rest is even.
+    assert sum(sizes) == 1600 and len(sizes) == 8 and sizes[-1] == 400 and 110 < sizes[0] and sizes[-2] < 240
+    assert T.spread_by_bytes(files.limit(0), 3).count() == 0 and T.spread_by_bytes(files, 1).count() == 1002
