@@ -17,8 +17,10 @@ the items' own size:
 Items go to the executors in blocks of a fixed number; a larger benchmark takes
 more passes over the documents.
 
-Defined results: null and empty texts match nothing; an item of fewer than
-five words matches a document of exactly these words; repeated items or
+An item of fewer than five words has no shingle.  It is found wherever its
+words stand in a row.
+
+Defined results: null and empty texts match nothing; repeated items or
 documents give repeated rows; an empty table gives an empty result.
 """
 
@@ -32,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm.word_hash import shingles_of, text_chunks, words_of
+from sparkworks.llm.word_hash import SHINGLE, Words, shingles_of, text_chunks, words_of
 from sparkworks.sources.tables import read_table
 
 CONTAINED = 0.75
@@ -55,16 +57,33 @@ class Items:
     def __init__(self, ids: list[int | None], texts: list[str | None]):
         self.ids: list[int | None] = []
         self.shingles: list[np.ndarray] = []
+        words: list[int] = []
         for chunk in text_chunks(pa.array(texts, pa.string())):
-            hashes, rows, _ = shingles_of(words_of(chunk), len(chunk.ends))
+            found = words_of(chunk)
+            hashes, rows, _ = shingles_of(found, len(chunk.ends))
             for row in np.unique(rows):
                 self.ids.append(ids[chunk.first + row])
                 self.shingles.append(np.unique(hashes[rows == row]))
-        classes = np.array([size_class(len(s)) for s in self.shingles], np.int64)
+                words.append(int((found.rows == row).sum()))
+        # Short items by their number of words: hash of the words and item.
+        self.short = {n: [(self.shingles[i][0], i) for i, m in enumerate(words) if m == n] for n in set(words) if n < SHINGLE}
+        classes = np.array([size_class(len(s)) if n >= SHINGLE else -1 for s, n in zip(self.shingles, words)], np.int64)
         least = np.array([(s[:, None] * _FACTORS).min(axis=0) for s in self.shingles], np.uint64).reshape(-1, HASHES)
         # Per size class, and per hash function: its items' values in order, and whose they are.
         self.by_class = {int(c): [(np.sort(least[classes == c, k]), np.flatnonzero(classes == c)[np.argsort(
-            least[classes == c, k], kind="stable")]) for k in range(HASHES)] for c in np.unique(classes)}
+            least[classes == c, k], kind="stable")]) for k in range(HASHES)] for c in np.unique(classes[classes >= 0])}
+
+    def in_a_row(self, words: Words, n_rows: int) -> Iterator[tuple[int, int]]:
+        """(row, item number) where a row has all words of a short item in a row."""
+        for width, items in self.short.items():
+            hashes, rows, _ = shingles_of(words, n_rows, width)
+            order = np.argsort([h for h, _ in items])
+            wanted = np.array([items[i][0] for i in order], np.uint64)
+            first = np.searchsorted(wanted, hashes)
+            hit = np.flatnonzero(np.append(wanted, np.uint64(0))[first] == hashes)
+            hit = hit[first[hit] < len(wanted)]
+            last = np.searchsorted(wanted, hashes[hit], "right")
+            yield from {(int(rows[h]), items[order[i]][1]) for h, a, b in zip(hit, first[hit], last) for i in range(a, b)}
 
 
 def _block_starts(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,9 +124,12 @@ def _find(items: Items, contained: float):
         for batch in batches:
             ids, out = batch.column("doc_id"), []
             for texts in text_chunks(batch.column("text")):
-                hashes, rows, _ = shingles_of(words_of(texts), len(texts.ends))
+                words = words_of(texts)
+                hashes, rows, _ = shingles_of(words, len(texts.ends))
                 if not len(hashes):
                     continue
+                out += [(ids[texts.first + row].as_py(), items.ids[item], 1, 1.0)
+                        for row, item in sorted(items.in_a_row(words, len(texts.ends)))]
                 own, counts = np.unique(rows, return_counts=True)
                 ends = np.cumsum(counts)
                 for row, item in sorted(candidates(items, hashes, counts)):
@@ -137,9 +159,11 @@ def find_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED,
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents in which no item is found.  Rows without an id stay."""
-    hits = find_items(docs, items).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents in which no item is found.  They are known by their text, so
+    that rows without an id go too, and rows that share one don't."""
+    keyed = docs.withColumn("_text_id", F.xxhash64("text"))
+    hits = find_items(keyed.select(F.col("_text_id").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_text_id")).distinct()
+    return keyed.join(hits, "_text_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,20 +11,23 @@ ITEMS = "item_id long, text string"
 def by_hand(docs, items, contained=D.CONTAINED):
     found = []
     for doc_id, text in docs:
-        own = shingles(text)
+        own, words = shingles(text), (text or "").lower().split()
         for item_id, item in items:
-            wanted = shingles(item)
-            if wanted and len(wanted & own) >= contained * len(wanted):
+            wanted, short = shingles(item), (item or "").lower().split()
+            if 0 < len(short) < 5:
+                if any(words[i:i + len(short)] == short for i in range(len(words))):
+                    found.append((doc_id, item_id, 1))
+            elif wanted and len(wanted & own) >= contained * len(wanted):
                 found.append((doc_id, item_id, len(wanted & own)))
     return sorted(found, key=str)
 
 
 @pytest.mark.parametrize("per_pass", [1000, 7])
 def test_every_item_is_found_in_long_documents(spark, per_pass):
-    # Made-up items of 3 to 400 words, some of them edited, inside long texts.
+    # Made-up items of 2 to 400 words, some of them edited, inside long texts.
     rng = random.Random(3)
     prose = lambda n: " ".join(rng.choices([f"w{i}" for i in range(5000)], k=n))
-    items = [(i, prose(rng.choice([3, 5, 9, 14, 30, 59, 400]))) for i in range(30)] + [(30, None), (31, ""), (2, "a b c")]
+    items = [(i, prose(rng.choice([2, 3, 4, 5, 9, 14, 30, 59, 400]))) for i in range(30)] + [(30, None), (31, ""), (2, "a b c")]
     docs = [(i, prose(rng.randint(0, 60))) for i in range(20)] + [(90, None), (91, ""), (92, "A b  c"), (None, items[4][1])]
     for i in range(60):
         words = items[i % 30][1].split()
@@ -38,11 +41,11 @@ def test_every_item_is_found_in_long_documents(spark, per_pass):
 
 def test_clean_documents_keep_their_columns(spark):
     item = "one two three four five six seven eight nine ten"
-    docs = spark.createDataFrame([(1, f"x {item} y", 5), (2, "clean text", 6), (None, item, 7)],
+    docs = spark.createDataFrame([(1, f"x {item} y", 5), (2, "clean text", 6), (None, item, 7), (1, "also clean", 8), (9, None, 9)],
                                  "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, item)], ITEMS)
     kept = D.without_items(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.item_id for r in kept.collect()) == [6, 7]
+    assert sorted(r.item_id for r in kept.collect()) == [6, 8, 9]
     assert D.find_items(docs, items.limit(0)).count() == 0
     assert D.find_items(docs.limit(0), items).count() == 0
