@@ -30,6 +30,9 @@ MIN_FIELDS = 10
 HOUR_MS = 3_600_000
 # Silence that ends a subscriber's visit.
 IDLE_MS = 1_800_000
+DAY_MS = 86_400_000
+# Arrivals and departures are put in order within slots of ten minutes.
+SLOT_MS = 600_000
 # The years 1 to 9999 in epoch milliseconds.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -165,6 +168,38 @@ def traffic_sessions(lines: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
         F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")).drop("_visit"))
 
 
+def traffic_peak_subscribers(lines: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Per UTC day: the most subscribers online in one millisecond, the first
+    time this many were, and the number of visits on that day.
+
+    A visit is open from its first to its last line and counts on every day it
+    touches.  Arrivals and departures are summed per slot first; a slot then
+    starts from the total of the day's earlier slots, so that no task has to put
+    a whole day in order.
+    """
+    visits = traffic_sessions(lines, idle_ms).select(F.unix_millis("started").alias("_from"), F.unix_millis("ended").alias("_to"))
+    day = lambda ms: F.floor(F.col(ms) / DAY_MS)
+    begin = F.col("_day") * DAY_MS
+    daily = (visits.select("_from", "_to", F.explode(F.sequence(day("_from"), day("_to"))).alias("_day"))
+             .select("_day", F.greatest(F.col("_from") - begin, F.lit(0)).alias("_in"),
+                     F.when(F.col("_to") - begin < DAY_MS - 1, F.col("_to") - begin + 1).alias("_out")))
+    steps = (daily.select("_day", F.inline(F.array(
+                F.struct(F.col("_in").alias("_at"), F.lit(1).alias("_step"), F.lit(1).alias("_visit")),
+                F.struct(F.col("_out").alias("_at"), F.lit(-1).alias("_step"), F.lit(0).alias("_visit")))))
+             .where(F.col("_at").isNotNull())
+             .groupBy("_day", F.floor(F.col("_at") / SLOT_MS).alias("_slot"), "_at")
+             .agg(F.sum("_step").alias("_step"), F.sum("_visit").alias("_visits")))
+    earlier = Window.partitionBy("_day").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (steps.groupBy("_day", "_slot").agg(F.sum("_step").alias("_sum"))
+             .select("_day", "_slot", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    online = F.col("_before") + F.sum("_step").over(Window.partitionBy("_day", "_slot").orderBy("_at"))
+    peak = F.max(F.struct(F.col("_online"), (-F.col("_at")).alias("_early")))
+    return (steps.join(slots, ["_day", "_slot"]).withColumn("_online", online)
+            .groupBy("_day").agg(peak.alias("_peak"), F.sum("_visits").alias("sessions"))
+            .select(F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("_peak._online").alias("subscribers"),
+                    F.timestamp_millis(begin - F.col("_peak._early")).alias("peak_at"), "sessions"))
+
+
 def traffic_subscribers_per_host_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct subscribers per host (HyperLogLog++)."""
     return counted_lines(lines).groupBy("host").agg(
@@ -211,6 +246,10 @@ def run_traffic_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic_sessions(_lines(spark, base_dir))
 
 
+def run_traffic_peak_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traffic_peak_subscribers(_lines(spark, base_dir))
+
+
 def run_traffic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic_totals(_lines(spark, base_dir))
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["flow_lines", "doc_files", "viewers", "films", "film_ratings", "staff",
-          "contractors", "cell_mutations", "fs_listing"]
+          "contractors", "cell_mutations", "fs_listing", "documents"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

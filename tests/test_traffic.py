@@ -1,6 +1,8 @@
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkworks.plans import traffic as T
 from sparkworks.plans import traffic_sql as S
@@ -84,3 +86,28 @@ def test_partition_count_does_not_matter(spark, sf001):
     b = spark_rows(T.traffic_totals(lines.repartition(13)))
     assert_same_rows(a, b)
     assert all(r[3] == r[1] + r[2] for r in a)
+
+
+def test_most_subscribers_online_at_once(spark):
+    rng = random.Random(11)
+    day, idle = T.DAY_MS, T.IDLE_MS
+    # Visits from before 1970, over midnight, of a single line, and one that ends as another starts.
+    lines = {f"s{i}": [rng.randrange(-day, 2 * day) for _ in range(40)] for i in range(12)}
+    lines |= {"night": list(range(day - 3 * idle, day + 3 * idle, idle)), "a": [5 * day, 5 * day + 10], "b": [5 * day + 10, 5 * day + 11], "c": [5 * day + 11],
+              "d": [7 * day - 1], "e": [7 * day]}
+    visits = []
+    for times in lines.values():
+        times = sorted(times)
+        cuts = [0] + [i for i in range(1, len(times)) if times[i] - times[i - 1] > idle] + [len(times)]
+        visits += [(times[a], times[b - 1]) for a, b in zip(cuts, cuts[1:])]
+    want = []
+    for d in range(-1, 8):
+        here = [(max(a, d * day), min(b, d * day + day - 1)) for a, b in visits if a < d * day + day and b >= d * day]
+        if here:
+            online, at = max((sum(a <= t <= b for a, b in here), -t) for t, _ in here)
+            want.append((d, online, -at, len(here)))
+    raw = [(f"{t} \t{s}" + "\tx" * 6 + "\t1\t2\t200",) for s, ts in lines.items() for t in ts]
+    rng.shuffle(raw)
+    got = T.traffic_peak_subscribers(spark.createDataFrame(raw, "line string")).select(
+        F.unix_date("day"), "subscribers", F.unix_millis("peak_at"), "sessions")
+    assert sorted(map(tuple, got.collect())) == want
