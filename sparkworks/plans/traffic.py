@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.text import (is_blank, null_if_empty, split_drop_trailing,
                                        strict_long, strip_bom)
 from sparkworks.operators import top_k
+from sparkworks.session import work_dir
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.text import key_value_lines, write_sorted_text_parts
 
@@ -189,6 +190,9 @@ def traffic_peak_subscribers(lines: DataFrame, idle_ms: int = IDLE_MS) -> DataFr
              .where(F.col("_at").isNotNull())
              .groupBy("_day", F.floor(F.col("_at") / SLOT_MS).alias("_slot"), "_at")
              .agg(F.sum("_step").alias("_step"), F.sum("_visit").alias("_visits")))
+    path = work_dir(lines.sparkSession, "online-steps")
+    steps.write.parquet(path)       # used twice, and small beside the lines
+    steps = lines.sparkSession.read.parquet(path)
     earlier = Window.partitionBy("_day").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (steps.groupBy("_day", "_slot").agg(F.sum("_step").alias("_sum"))
              .select("_day", "_slot", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
@@ -329,7 +333,6 @@ def run_partition_and_sort(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sink_key_value_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the totals as key/value text in 2 sorted parts to a new folder
     below the checkpoint root and read the lines back."""
-    from sparkworks.session import work_dir
     out = work_dir(spark, "traffic-text")
     write_traffic_totals(_lines(spark, base_dir), out, parts=2)
     return spark.read.text(out).select(F.col("value").alias("line"))

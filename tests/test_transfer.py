@@ -88,7 +88,7 @@ def test_sync_copies_only_new_and_changed_files(spark, tmp_path):
     src, dst = _tree(tmp_path)
     os.utime(os.path.join(dst, "src", "a.txt"), (1, 1))
     status = lambda report: {r.dst[len(dst) + 5:]: r.status for r in report.collect()}
-    first = status(T.sync_tree(spark, src, dst, num_tasks=3))
+    first = status(T.sync_tree(spark, "file://" + src, dst, num_tasks=3))
     assert first == {"a.txt": "updated", "packed.gz": "copied", "sub": "dir", "sub/deep": "dir", "sub/deep/b c+d.bin": "copied",
                      "empty_dir": "dir", "empty.txt": "copied", "_SUCCESS": "copied", ".hidden": "copied", "extra.txt": "extra", "": "same"}
     assert open(os.path.join(dst, "src", "a.txt"), "rb").read() == b"new contents"
@@ -122,3 +122,25 @@ def test_tasks_get_similar_numbers_of_bytes(spark):
     # 1,600 MB: the largest file fills two tasks' share alone, the rest is even.
     assert sum(sizes) == 1600 and len(sizes) == 8 and sizes[-1] == 400 and 110 < sizes[0] and sizes[-2] < 240
     assert T.spread_by_bytes(files.limit(0), 3).count() == 0 and T.spread_by_bytes(files, 1).count() == 1002
+
+
+def test_verify_names_the_first_byte_that_differs(spark, tmp_path):
+    src, dst = str(tmp_path / "a b+é"), str(tmp_path / "copy")
+    long = bytes(range(256)) * 40
+    late = long[:9000] + b"\x00" + long[9001:]
+    files = {"same": (b"x\r\n", b"x\r\n"), "deep/er/cut.gz": (long, long[:5000]), "late": (long, late), "grown": (b"ab", b"abc"), "empty": (b"", b""),
+             "filled": (b"", b"x"), ".hidden": (b"gone", None), "bom": (b"\xef\xbb\xbfx", b"x"), "both": (late[::-1], long[:-1][::-1]), "extra": (None, b"1")}
+    for name, pair in files.items():
+        for root, data in zip((src, dst), pair):
+            if data is not None:
+                os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+                with open(os.path.join(root, name), "wb") as f:
+                    f.write(data)
+    want = {}
+    for name, (a, b) in files.items():
+        if a is not None:
+            at = None if b is None or a == b else next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+            want[name] = ("missing" if b is None else "same" if a == b else "differs", len(a), None if b is None else len(b), at)
+    # Ranges of 1,000 bytes: files are compared in several parts.
+    for source in (src, "file://" + src + "/"):
+        assert {r.path: tuple(r)[1:] for r in T.verify_tree(spark, source, dst, range_bytes=1000).collect()} == want
