@@ -149,11 +149,22 @@ class RuleEstimate:
         return self.rejected / max(self.seconds, 1e-6)
 
 
+def sampled(docs: DataFrame, text: str, rows: int) -> DataFrame:
+    """The texts of about ``rows`` random documents.
+
+    Every task picks its share, and the few picked texts are spread evenly, so that
+    neither a task nor the number of later tasks grows with the documents.
+    """
+    share = min(1.0, rows / max(docs.count(), 1))
+    return (docs.select(F.col(f"`{text}`")).sample(share, seed=1)
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism))
+
+
 def estimate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text",
                    sample_rows: int = SAMPLE_ROWS) -> list[RuleEstimate]:
-    """Time each rule and measure its rejection share on at most
-    ``sample_rows`` documents that pass the base limits."""
-    sample = with_counts(docs.limit(sample_rows), text).where(~base_failed()).cache()
+    """Time each rule and measure its rejection share on a random sample of about
+    ``sample_rows`` documents, of which those that pass the base limits count."""
+    sample = with_counts(sampled(docs, text, sample_rows), text).where(~base_failed()).cache()
     try:
         rows = max(sample.count(), 1)
         estimates = []

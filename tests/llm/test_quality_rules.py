@@ -87,3 +87,10 @@ def test_filter_keeps_columns_even_with_clashing_names(spark):
     assert kept.columns == docs.columns
     assert kept.collect() == [(1, PROSE, "x", 5)] * 2
     assert Q.filter_documents(docs.limit(0)).count() == 0
+
+
+def test_sample_is_spread_over_tasks(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text").repartition(20)
+    texts = Q.sampled(docs, "text", 2000)
+    assert 1600 < texts.count() < 2400 and "SinglePartition" not in texts._jdf.queryExecution().toString()
+    assert Q.sampled(docs.limit(30), "text", 2000).count() == 30 and Q.sampled(docs.limit(0), "text", 2000).count() == 0
