@@ -323,20 +323,6 @@ def run_cells_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_cells(spark.read.schema(STATE_SCHEMA).parquet(state_location))
 
 
-def _median_seq(log: DataFrame) -> int:
-    """The seq splitting the log into an earlier and a later half."""
-    return int(log.agg(F.percentile_approx("seq", 0.5, 10000).alias("s")).first().s or 0)
-
-
-def run_cells_put(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk put in two steps: the earlier half of the log gives a base
-    state, the later half is applied on top of it."""
-    log = _log(spark, base_dir)
-    split = _median_seq(log)
-    base = merge_mutations(log.where(F.col("seq") <= F.lit(split)))
-    return apply_mutations(log.where(F.col("seq") > F.lit(split)), base=base)
-
-
 def run_cells_get(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk get from a whole table, the keys being a table of their own."""
     keys = spark.createDataFrame([(k,) for k in REQUESTED_KEYS], "row_key string")
