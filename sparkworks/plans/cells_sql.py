@@ -54,3 +54,8 @@ WHERE op IS NULL OR op NOT IN ('put', 'delete') OR row_key IS NULL
    OR (op = 'put' AND (family IS NULL OR family NOT IN ('info', 'score')
                        OR qualifier IS NULL OR value IS NULL))
 """
+
+CELLS_DELETE_SQL = f"""
+SELECT * FROM ({CELLS_APPLY_MUTATIONS_SQL})
+WHERE row_key NOT IN ('student_00_000001', 'student_00_000002', 'student_99_999999')
+"""

@@ -107,3 +107,9 @@ SELECT path, path = 'hdfs://namenode.example.invalid:8020/data/src'
          OR starts_with(path, 'hdfs://namenode.example.invalid:8020/data/src/') AS under_source
 FROM cur
 """
+
+PATH_QUALIFY_SQL = CURRENT_CTE + r"""
+, bare AS (SELECT path, regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS p FROM cur)
+SELECT path, 'hdfs://namenode.example.invalid:8020' || CASE WHEN starts_with(p, '/') THEN p ELSE '/user/jobs/' || p END AS qualified
+FROM bare
+"""

@@ -389,10 +389,11 @@ def run_project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_filter_equals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Equality filters with a number and with a string."""
+    """Rating rows of one film by female viewers, each once: equality filters
+    with a number and with a string."""
     r, v, _ = _load(spark, base_dir)
-    return (r.where(F.col("movieid") == F.lit(2116)).select("userid", "rate")
-            .unionByName(r.join(_viewer_ids(v, "F"), "userid").select("userid", "rate")))
+    return (r.where(F.col("movieid") == F.lit(2116)).join(_viewer_ids(v, "F"), "userid", "left_semi")
+            .select("userid", "rate"))
 
 
 def run_filter_in_list(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,41 @@ FROM scored
 WINDOW w AS (PARTITION BY movieid ORDER BY similarity DESC, similar_id)
 QUALIFY rank <= 10
 """
+
+PROJECT_ALIAS_SQL = "SELECT userid AS user_id, movieid AS item_id, rate, rate * 2 AS rate_x2 FROM film_ratings"
+
+FILTER_EQUALS_SQL = """
+SELECT userid, rate FROM film_ratings
+WHERE movieid = 2116 AND userid IN (SELECT userid FROM viewers WHERE sex = 'F')
+"""
+
+FILTER_IN_LIST_SQL = """
+SELECT * FROM film_ratings WHERE movieid IN (745, 750, 904, 905, 1094, 1236, 1256, 1279, 2064, 2997)
+"""
+
+JOIN_INNER_SQL = """
+SELECT r.userid, movieid, rate, times, sex, age, occupation, zipcode
+FROM film_ratings r JOIN viewers v ON r.userid = v.userid
+"""
+
+JOIN_STAR_SQL = """
+SELECT r.movieid, r.userid, rate, times, sex, age, occupation, zipcode, moviename, movietype
+FROM film_ratings r JOIN viewers v ON r.userid = v.userid JOIN films f ON r.movieid = f.movieid
+"""
+
+COLLECT_DISTINCT_SQL = """
+SELECT userid, list_sort(list(DISTINCT movieid)) AS movieids FROM film_ratings GROUP BY userid
+"""
+
+ORDER_BY_SQL = """
+SELECT movieid, avg(rate) AS avg_rating FROM film_ratings GROUP BY movieid
+ORDER BY avg_rating DESC NULLS LAST, movieid
+"""
+
+TOP_K_ROWS_SQL = "SELECT movieid FROM film_ratings ORDER BY rate DESC NULLS LAST, movieid, userid LIMIT 10"
+
+CTE_CHAIN_SQL = f"""
+WITH chosen AS ({MOST_ACTIVE_USER_SQL})
+SELECT movieid AS item_id, rate FROM film_ratings WHERE userid IN (SELECT user_id FROM chosen)
+ORDER BY rate DESC NULLS LAST, movieid LIMIT 10
+"""

@@ -79,7 +79,7 @@ def run_arithmetic_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_concat_strings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Strings joined with numbers: 'n-<id>' and '<name>/<deptno>'."""
+    """A string joined with a number, '<name>/<deptno>'; a null counts as empty."""
     staff = read_table(spark, base_dir, "staff")
     return staff.select(F.concat(F.coalesce("name", F.lit("")), F.lit("/"),
-                                 F.col("deptno").cast("string")).alias("label"))
+                                 F.coalesce(F.col("deptno").cast("string"), F.lit(""))).alias("label"))

@@ -55,3 +55,21 @@ k AS (SELECT path, CASE WHEN content = '' OR ends_with(content, chr(10))
                         THEN pieces[1:len(pieces) - 1] ELSE pieces END AS pieces FROM s)
 SELECT path, CAST(generate_subscripts(pieces, 1) - 1 AS BIGINT) AS pos, unnest(pieces) AS line FROM k
 """
+
+EXPLODE_TOKENS_SQL = WORD_TOKENS_CTE + "SELECT path, word FROM t"
+
+TOKENIZE_WHITESPACE_SQL = r"""
+SELECT path, list_filter(regexp_split_to_array(
+         CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END,
+         '[ \t\n\r\f]+'), lambda x: x <> '') AS tokens
+FROM doc_files
+"""
+
+SPLIT_LITERAL_SQL = """
+SELECT path, CASE WHEN content = '' THEN ['']
+                  WHEN rtrim(content, ' ') = '' THEN []
+                  ELSE string_split(rtrim(content, ' '), ' ') END AS tokens
+FROM doc_files
+"""
+
+UTF8_ROUNDTRIP_SQL = "SELECT path, octet_length(encode(content)) AS bytes, true AS same FROM doc_files"

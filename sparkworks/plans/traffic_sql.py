@@ -84,3 +84,15 @@ SUM_BY_KEY_SQL = PARSED_FLOW_LINES_CTE + """
 SELECT subscriber, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
 FROM counted GROUP BY subscriber
 """
+
+FILTER_NON_BLANK_SQL = PARSED_FLOW_LINES_CTE + """
+SELECT log_file, line_no, line FROM parsed WHERE reason IS DISTINCT FROM 'blank'
+"""
+
+FILTER_MIN_FIELDS_SQL = PARSED_FLOW_LINES_CTE + "SELECT log_file, line_no, line FROM parsed WHERE nf >= 10"
+
+PROJECT_FIELDS_SQL = PARSED_FLOW_LINES_CTE + """
+SELECT subscriber, fl[9] AS up_text, fl[10] AS down_text FROM parsed WHERE nf >= 10
+"""
+
+PARSE_INT_SQL = PARSED_FLOW_LINES_CTE + "SELECT subscriber, up, down FROM parsed WHERE nf >= 10"
