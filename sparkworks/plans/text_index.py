@@ -190,7 +190,8 @@ def merge_files(docs: DataFrame, target: str, parts: int = 8) -> DataFrame:
     from sparkworks.plans.transfer import list_tree
     written = (list_tree(spark, [target]).where(name_of("path").startswith("part-")).select("path").repartition(parts)
                .mapInPandas(read_part_lines, "part INT, number BIGINT, line STRING"))
-    return written.join(ordered.drop("line"), ["part", "number"]).select("path", "pos", "line")
+    # Spark takes the lines to be as small as the list of parts and would broadcast them.
+    return written.hint("merge").join(ordered.drop("line"), ["part", "number"]).select("path", "pos", "line")
 
 
 def word_count_lines(docs: DataFrame) -> DataFrame:

@@ -123,6 +123,12 @@ def test_merge_replaces_an_existing_folder(spark, tmp_path, monkeypatch):
     assert read() == b"7\n"
 
 
+def test_merged_lines_are_not_broadcast(spark, tmp_path):
+    rows = X.merge_files(_files(spark, a="1\n2", b="3"), str(tmp_path / "merged"), parts=2)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 3
+
+
 def test_index_job_keeps_words_with_line_breaks_whole(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "f").write_bytes(b"a\nb::c\\::a\nb::x\r::")
