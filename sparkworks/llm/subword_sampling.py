@@ -20,7 +20,7 @@ and the place, so results do not depend on partitioning.
 Defined results: a null or empty text has one segmentation, without pieces; a
 text with fewer than ``k`` segmentations gives fewer rows; rows with equal ids
 and texts get equal samples (a null id counts as 0); an empty table gives an
-empty result.  Runs of over 48 bytes without a space are cut there.
+empty result.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from __future__ import annotations
 import os
 from collections.abc import Generator, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,11 @@ from sparkworks.llm.word_hash import mix, text_chunks
 from sparkworks.sources.tables import read_table
 
 SAMPLES = 2
-LONGEST = 48             # bytes of a word that one lattice covers
 FLATTEN = 50.0           # added to a piece's rank before its probability is taken
 CACHED_BYTES = 1_500_000
 ENCODED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, ids BINARY, text_crc BIGINT"
 DECODED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, text STRING, text_crc BIGINT"
+CHECKED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, ids BINARY, round_trip BOOLEAN"
 
 _SPACE = 0x20
 _JUMP_BITS = 19
@@ -85,7 +86,8 @@ class Vocabulary:
         self.crowd = int(np.bincount(tops).max())
         self.sizes = np.array([len(p) for p in self.pieces])
         self.bytes = np.frombuffer(b"".join(self.pieces), np.uint8)
-        self.byte_chance = float(self.chances.min())
+        self.logs = np.log(self.chances)
+        self.byte_log = float(self.logs.min())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes begin a piece, and the piece's id or -1."""
@@ -129,7 +131,7 @@ class Lattice:
         sizes = ends - starts
         last = np.cumsum(sizes)
         text = data[np.repeat(starts - (last - sizes), sizes) + np.arange(last[-1])]
-        left = (np.repeat(last, sizes) - np.arange(len(text))).astype(np.int16)
+        left = (np.repeat(last, sizes) - np.arange(len(text))).astype(np.int32)
         found = []
         opens = np.flatnonzero((text & 0xC0) != 0x80)
         width = np.diff(np.append(opens, len(text)))
@@ -149,16 +151,17 @@ class Lattice:
         found.append((opens[spelled], opens[spelled] + width[spelled], -width[spelled]))
         # Longest pieces first: they are mostly the likeliest.
         start, end, piece = (np.concatenate(x) for x in zip(*found[::-1]))
-        chance = np.where(piece >= 0, self.vocabulary.chances[piece], self.vocabulary.byte_chance ** (end - start))
-        # Weight of all segmentations from a node on, from the words' ends back.
-        weight = np.zeros(len(text) + 1)
+        log = np.where(piece >= 0, self.vocabulary.logs[piece], self.vocabulary.byte_log * (end - start))
+        # Weight of all segmentations from a node on, from the words' ends back;
+        # as a logarithm, since that of a long word is too small for a float.
+        weight = np.full(len(text) + 1, -np.inf)
         closes = left[start] == end - start
         order = np.argsort(left[start], kind="stable")
         cuts = np.searchsorted(left[start[order]], np.arange(1, left.max() + 2))
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = order[a:b]
-            np.add.at(weight, start[own], chance[own] * np.where(closes[own], 1.0, weight[end[own]]))
-        chance = chance * np.where(closes, 1.0, weight[end]) / weight[start]
+            np.logaddexp.at(weight, start[own], log[own] + np.where(closes[own], 0.0, weight[end[own]]))
+        chance = np.exp(log + np.where(closes, 0.0, weight[end]) - weight[start])
         order = np.argsort(start, kind="stable")
         start, end, piece, chance, closes = (x[order] for x in (start, end, piece, chance, closes))
         first = np.searchsorted(start, np.arange(len(text) + 1))
@@ -303,11 +306,6 @@ def split_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     opens[1:] &= ~space[:-1]
     opens[begins] = True
     first = np.flatnonzero(opens)
-    # Cut long words before the character that passes each further limit.
-    whole = np.flatnonzero(((text & 0xC0) != 0x80))
-    stretch = (whole - first[np.searchsorted(first, whole, "right") - 1]) // LONGEST
-    opens[whole[1:][stretch[1:] > stretch[:-1]]] = True
-    first = np.flatnonzero(opens)
     sizes = np.diff(np.append(first, len(text)))
     powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(int(sizes.max(initial=1)), _FACTOR)))
     place = np.arange(len(text)) - np.repeat(first, sizes)
@@ -396,14 +394,16 @@ def decode_segmentations(samples: DataFrame, model: str) -> DataFrame:
 
 
 def sampled_documents(docs: DataFrame, model: str) -> DataFrame:
-    """Samples of every document, each decoded again and compared."""
+    """Samples of every document with their piece ids, each decoded again;
+    ``round_trip`` says whether that gave the document's text."""
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _decode(model)(_encode(model, SAMPLES, 0)(batches))
+        for encoded in _encode(model, SAMPLES, 0)(batches):
+            decoded, = _decode(model)(iter([encoded]))
+            same = [crc32(t.encode()) == c for t, c in zip(decoded.column("text").to_pylist(), encoded.column("text_crc").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*encoded.columns[:-1], pa.array(same)], [c.split()[0] for c in CHECKED.split(", ")])
 
     # One Python process per task does both; two steps would hold two.
-    decoded = _keyed_texts(docs).mapInArrow(round_trip, DECODED)
-    return decoded.select("doc_id", "sample", "n_pieces", "log_prob", "inclusion",
-                          (F.crc32("text") == F.col("text_crc")).alias("round_trip"))
+    return _keyed_texts(docs).mapInArrow(round_trip, CHECKED)
 
 
 def run_subword_sampling(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,6 +62,21 @@ def test_frequencies_follow_sampling_without_replacement(model):
     assert abs(included[top] / runs - 1) < 0.05
 
 
+def test_pieces_may_stand_anywhere_in_a_long_word(model):
+    lattice = S.Lattice(S.Vocabulary(model))
+    vocabulary, word = lattice.vocabulary, " " + "international" * 120
+    chances = {p: c for i, (p, c) in enumerate(zip(vocabulary.pieces, vocabulary.chances)) if p and i not in vocabulary.byte_ids}
+    total = [-np.inf] * len(word) + [0.0]         # logarithm of all spellings from a place on
+    for i in reversed(range(len(word))):
+        total[i] = np.logaddexp.reduce([np.log(chances[p]) + total[i + n] for n in range(1, 30)
+                                        if (p := word[i:i + n].encode()) in chances and i + n <= len(word) and len(p) == n])
+    found = draw(lattice, word[1:], 5, 4)
+    assert len({s for s, *_ in found}) == 4
+    for ids, log, _ in found:
+        assert b"".join(vocabulary.pieces[i] for i in ids).decode() == word
+        assert abs(log - (np.log(vocabulary.chances[list(ids)]).sum() - total[0])) < 1e-6
+
+
 def test_few_segmentations_give_few_samples(model):
     lattice = S.Lattice(S.Vocabulary(model))
     every = all_segmentations(lattice.vocabulary, b" on")
@@ -85,6 +100,16 @@ def test_every_sample_decodes_to_its_text(spark, model):
     assert key(again) == key(samples)
 
 
+def test_sampled_documents_hold_their_pieces(spark, model):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    rows = S.sampled_documents(docs, model).collect()
+    vocabulary = S.Vocabulary(model)
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and all(r.round_trip for r in rows)
+    for r in rows:
+        ids = np.frombuffer(r.ids, "<u4").astype(np.int64)
+        assert len(ids) == r.n_pieces and (vocabulary.decode(ids) if len(ids) else "") == (TEXTS[r.doc_id] or "")
+
+
 def test_empty_table(spark, model):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert S.sampled_documents(docs, model).count() == 0
