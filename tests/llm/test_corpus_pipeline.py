@@ -1,4 +1,9 @@
+import os
+
+import numpy as np
+
 import corpus_pipeline as C
+from sparkworks.llm.subword_sampling import Vocabulary
 
 PROSE = "the quiet river number {0} bends past {0} old mills where nobody worked in year {0} for many months and days"
 
@@ -27,6 +32,10 @@ def test_run_on_odd_documents(spark, tmp_path):
     spark.createDataFrame([(1, PROSE.format(7))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     got = C.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in got} == set(range(8))
+    # The result is what a model trains on: piece ids that spell the text.
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = {i: text for i, text, *_ in rows}
+    assert all(vocabulary.decode(np.frombuffer(r.ids, "<u4").astype(np.int64)) == texts[r.doc_id] for r in got)
 
 
 def test_a_document_delivered_again_keeps_its_text(spark, tmp_path):
