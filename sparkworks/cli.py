@@ -6,8 +6,8 @@
     python -m sparkworks word-count DOCS_DIR OUT_DIR
     python -m sparkworks inverted-index SETTINGS_JSON
     python -m sparkworks merge-files DOCS_DIR OUT_DIR [--parts 8]
-    python -m sparkworks copy-tree SRC DST [--tasks 8] [--ignore-errors]
-    python -m sparkworks sync-tree SRC DST [--tasks 8] [--ignore-errors]
+    python -m sparkworks copy-tree SRC DST [--tasks N] [--ignore-errors]
+    python -m sparkworks sync-tree SRC DST [--tasks N] [--ignore-errors]
     python -m sparkworks cells-apply NAMESPACE.TABLE LOG_PARQUET TABLE_DIR [--quarantine DIR]
 
 Output folders must not exist, but merge-files replaces its own.  The session comes from ``spark-submit`` or
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         c = sub.add_parser(name, help=what)
         c.add_argument("src")
         c.add_argument("dst")
-        c.add_argument("--tasks", type=int, default=8)
+        c.add_argument("--tasks", type=int)
         c.add_argument("--ignore-errors", action="store_true")
     k = sub.add_parser("cells-apply", help="apply a mutation log to a stored cell table")
     k.add_argument("table", help="NAMESPACE.TABLE")

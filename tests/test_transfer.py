@@ -124,6 +124,13 @@ def test_tasks_get_similar_numbers_of_bytes(spark):
     assert T.spread_by_bytes(files.limit(0), 3).count() == 0 and T.spread_by_bytes(files, 1).count() == 1002
 
 
+def test_more_files_get_more_tasks(spark):
+    files = lambda n: spark.range(n).selectExpr("concat('f', id) AS src", "100L << 20 AS size")
+    few, many = (T.spread_by_bytes(files(n)) for n in (10, 1000))
+    assert few.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert many.rdd.getNumPartitions() > 190 and many.count() == 1000
+
+
 def test_verify_names_the_first_byte_that_differs(spark, tmp_path):
     src, dst = str(tmp_path / "a b+é"), str(tmp_path / "copy")
     long = bytes(range(256)) * 40
