@@ -24,6 +24,7 @@ from sparkworks.sources.tables import read_table
 
 HEAVY = 256
 WORD = 64           # bits per column of a bit map
+TASK_PAIRS = 1_000_000  # pairs of films that one task brings together
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -43,6 +44,13 @@ def _scored(pairs: DataFrame, films: DataFrame, words: list[str]) -> DataFrame:
                     (F.col("common") / (F.col("viewers_a") + F.col("viewers_b") - F.col("common"))).alias("similarity")))
 
 
+def _counted(pairs: DataFrame, parts: int) -> DataFrame:
+    """Times that each pair occurs.  The more films there are, the fewer pairs
+    repeat, so they are dealt to tasks before they are counted."""
+    return (pairs.select("movieid", "similar_id").repartition(parts, "movieid", "similar_id")
+            .groupBy("movieid", "similar_id").agg(F.count(F.lit(1)).alias("shared")))
+
+
 def similar_movies(ratings: DataFrame, k: int = 10, heavy: int = HEAVY) -> DataFrame:
     """movieid, rank, similar_id, common and similarity: for each film the ``k``
     films whose viewers overlap most with its own, of those with two or more
@@ -63,8 +71,11 @@ def similar_movies(ratings: DataFrame, k: int = 10, heavy: int = HEAVY) -> DataF
                                          F.min("slot").alias("top_slot"), *[bits(i).alias(w) for i, w in enumerate(words)])
 
     others = rated.where("slot IS NULL").select("userid", "movieid")
-    pairs = (others.join(others.withColumnRenamed("movieid", "similar_id"), "userid").where("movieid < similar_id")
-             .groupBy("movieid", "similar_id").agg(F.count(F.lit(1)).alias("shared")))
+    # Viewers take little room, but their pairs don't: these decide on the number of tasks.
+    met = others.groupBy("userid").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-met // TASK_PAIRS))
+    dealt = others.repartition(parts, "userid")
+    pairs = _counted(dealt.join(dealt.withColumnRenamed("movieid", "similar_id"), "userid").where("movieid < similar_id"), parts)
     scored = _scored(pairs, films, words)
     mirrored = scored.select(F.col("similar_id").alias("movieid"), F.col("movieid").alias("similar_id"), "common", "similarity")
     path = work_dir(spark, "similar")
@@ -82,8 +93,12 @@ def similar_movies(ratings: DataFrame, k: int = 10, heavy: int = HEAVY) -> DataF
     # Two shared viewers leave one besides the film's most active one.
     seeking = slots.join(unsettled.select("movieid", "top_slot"), "movieid").where("slot > top_slot").select("movieid", "slot")
     offered = slots.join(kinds.select("movieid"), "movieid").select(F.col("movieid").alias("similar_id"), "slot")
-    met = seeking.join(offered, "slot").where("movieid != similar_id").select("movieid", "similar_id").distinct()
-    late = _scored(met.withColumn("shared", F.lit(0)), films, words)
+    sizes = [rows.groupBy("slot").agg(F.count(F.lit(1)).alias(name)) for rows, name in ((seeking, "a"), (offered, "b"))]
+    met = sizes[0].join(sizes[1], "slot").agg(F.sum(F.col("a") * F.col("b"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-met // TASK_PAIRS))
+    pairs = _counted(seeking.join(offered, "slot").where("movieid != similar_id"), parts)
+    # Only a film's best ones can matter, also where a pair has more viewers than these.
+    late = _ranked(_scored(pairs.withColumn("shared", F.lit(0)), films, words), k).drop("rank")
     # A pair found before has its full count there, which is the larger one.
     both = best.drop("rank").unionByName(late).groupBy("movieid", "similar_id").agg(
         F.max("common").alias("common"), F.max("similarity").alias("similarity"))

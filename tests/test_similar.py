@@ -32,6 +32,16 @@ def test_ranking_equals_all_pairs(spark, heavy, k):
     assert sorted(map(tuple, similar_movies(ratings, k, heavy).collect())) == by_hand(rows, k)
 
 
+def test_more_pairs_get_more_tasks(spark, monkeypatch):
+    from sparkworks.plans import similar
+    kind = type(spark.range(1))
+    dealt, kind_repartition = [], kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda df, n, *c: dealt.append(n) or kind_repartition(df, n, *c))
+    monkeypatch.setattr(similar, "TASK_PAIRS", 100)
+    ratings = spark.range(400).selectExpr("id DIV 10 AS userid", "id % 10 AS movieid")
+    assert similar_movies(ratings, 3, heavy=1).count() == 30 and dealt[:2] == [39, 39]
+
+
 def test_no_ratings(spark):
     assert similar_movies(spark.createDataFrame([], "userid long, movieid long")).count() == 0
 
