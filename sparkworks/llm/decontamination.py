@@ -41,6 +41,7 @@ CONTAINED = 0.75
 HASHES = 64
 SMALLEST = 8             # shingles in the smallest size class
 ITEMS_PER_PASS = 20_000
+CHUNK_BYTES = 1 << 20    # text searched at once; 64 hash values a shingle take room
 HITS = "doc_id BIGINT, item_id BIGINT, shared BIGINT, containment DOUBLE"
 
 _FACTORS = np.random.default_rng(9).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -123,7 +124,7 @@ def _find(items: Items, contained: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, out = batch.column("doc_id"), []
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 words = words_of(texts)
                 hashes, rows, _ = shingles_of(words, len(texts.ends))
                 if not len(hashes):

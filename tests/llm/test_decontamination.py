@@ -49,3 +49,18 @@ def test_clean_documents_keep_their_columns(spark):
     assert sorted(r.item_id for r in kept.collect()) == [6, 8, 9]
     assert D.find_items(docs, items.limit(0)).count() == 0
     assert D.find_items(docs.limit(0), items).count() == 0
+
+
+def test_searching_many_documents_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+    # Made-up words; 4 MB of text in 800 documents.
+    texts = [" ".join(f"w{i * k % 9973}" for k in range(900)) for i in range(1, 801)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(800)), "text": texts})
+    search = D._find(D.Items([1], [" ".join(texts[6].split()[:40])]), 0.75)
+    tracemalloc.start()
+    found = [r for b in search(iter([batch])) for r in b.column("doc_id").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [6] and peak < 100 << 20
