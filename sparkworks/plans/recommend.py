@@ -1,32 +1,42 @@
 """Low-rank rating model: held-out evaluation and top-k recommendations.
 
 The model is Spark MLlib's alternating least squares, fitted to rates minus
-their global mean, so its prediction is the whole score and MLlib's ranking is
-the final one.  Ids are numbered densely first, since MLlib takes 32-bit ids.
+their global mean, so its prediction is the whole score and the ranking by
+products of factors is the final one.  Ids are numbered densely first, since MLlib
+takes 32-bit ids.
 
 Ratings are reduced to one row per (viewer, movie) pair, the mean of its
 non-null rates, before anything else.  The held-out pairs are chosen by a
 seeded 64-bit hash of the pair, so the split is the same on every run and
 every partitioning, and needs no sampling pass.
 
-A viewer who has rated ``n`` movies gets ``k`` others out of the best
-``k + n``, so no pair of the two tables is left out.  Viewers are asked for in
-groups of similar ``n``; the grouping changes cost only.
+Recommendations are exact: every unrated movie of a viewer competes.  Slices of
+viewers meet blocks of movies in tasks of bounded size, which rule out most movies
+by bounds (:mod:`~sparkworks.functions.products`) instead of scoring them all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import FloatType, StructField, StructType
 
+from sparkworks.functions.products import LargestProducts
 from sparkworks.session import checkpoint_root
 from sparkworks.sources.tables import read_table
 
 RANK = 4
 REG_GRID = (0.1, 0.3, 1.0)
+# Movies and viewers that one search task holds, and viewers it compares with all
+# cells of movies at a time.
+MOVIES_PER_BLOCK = 1 << 18
+VIEWERS_PER_SLICE = 1 << 15
+VIEWERS_AT_ONCE = 256
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -125,21 +135,51 @@ def rating_model_eval(spark: SparkSession, ratings: DataFrame, test_percent: int
         F.sqrt(F.avg(F.pow(F.col("movie_mean") - F.col("rate"), 2))).alias("baseline_rmse"))
 
 
+def _search(k: int, schema: pa.Schema):
+    """A function that ranks one block of movies for one slice of viewers."""
+    def run(viewers: pa.Table, movies: pa.Table) -> pa.Table:
+        if not len(viewers) or not len(movies):
+            return schema.empty_table()
+        movies, viewers = (t.combine_chunks() for t in (movies.sort_by("movieid"), viewers))
+        factors = lambda t: t["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1).astype(float)
+        items = movies["item"].to_numpy()
+        place = np.full(items.max() + 1, -1)
+        place[items] = np.arange(len(items))
+        found, seen = LargestProducts(factors(movies)), viewers["seen"]
+        rated, own, users = np.zeros(len(items), bool), [], factors(viewers)
+        for start in range(0, len(users), VIEWERS_AT_ONCE):
+            some = users[start:start + VIEWERS_AT_ONCE]
+            for i, (user, bounds) in enumerate(zip(some, found.bounds(some)), start):
+                known = place[seen[i].values.to_numpy()] if seen[i].is_valid else []
+                rated[known] = True
+                own.append(found.best(user, bounds, k, rated))
+                rated[known] = False
+        viewer = np.repeat(np.arange(len(users)), [len(rows) for rows, _ in own])
+        return pa.Table.from_arrays([viewers["userid"].take(pa.array(viewer)),
+                                     movies["movieid"].take(pa.array(np.concatenate([rows for rows, _ in own]))),
+                                     pa.array(np.concatenate([products for _, products in own]))], schema=schema)
+    return run
+
+
 def movie_recommendations(spark: SparkSession, ratings: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """Top ``k`` unrated movies per viewer: (userid, rank, movieid, score)."""
     model = fit_model(spark, _stored(rated_pairs(ratings)), seed=seed)
-    seen = ratings.select("userid", "movieid").distinct()
-    # Viewers by the power of two that covers their number of rated movies.
-    level = F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("level")
-    users = _stored(seen.groupBy("userid").agg(level).join(model.users, "userid"))
-    levels = [r.level for r in users.select("level").distinct().collect()]
-    found = [model.als.recommendForUserSubset(users.where(F.col("level") == n).select("user"), k + 2 ** n) for n in levels]
-    if not found:
-        return spark.createDataFrame([], "userid BIGINT, rank INT, movieid BIGINT, score DOUBLE")
-    best = reduce(DataFrame.unionByName, found).select("user", F.explode("recommendations").alias("r"))
-    scored = (best.select("user", F.col("r.item").alias("item"), (F.col("r.rating") + model.centre).alias("score"))
-              .join(model.users, "user").join(model.items, "item")
-              .join(seen, ["userid", "movieid"], "left_anti"))
+    blocks = -(-model.items.count() // MOVIES_PER_BLOCK)
+    viewers = model.users.count()
+    slices = max(-(-viewers // VIEWERS_PER_SLICE), min(4 * spark.sparkContext.defaultParallelism, -(-viewers // 1000)))
+    block = F.pmod("item", F.lit(blocks)).alias("block")
+    known = model.als.itemFactors.withColumnRenamed("id", "item").join(model.items, "item")
+    movies = known.select("movieid", "item", "features", block, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    seen = (ratings.select("userid", "movieid").distinct().join(known.select("movieid", "item"), "movieid")
+            .groupBy("userid", block).agg(F.collect_list("item").alias("seen")))
+    asked = (model.als.userFactors.withColumnRenamed("id", "user").join(model.users, "user")
+             .select("userid", "features", F.pmod("user", F.lit(slices)).alias("slice"),
+                     F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+             .join(seen, ["userid", "block"], "left"))
+    schema = StructType([ratings.schema["userid"], ratings.schema["movieid"], StructField("product", FloatType())])
+    best = (asked.groupBy("slice", "block").cogroup(movies.groupBy("slice", "block"))
+            .applyInArrow(_search(k, to_arrow_schema(schema)), schema))
+    scored = best.select("userid", "movieid", (F.col("product") + model.centre).alias("score"))
     w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("userid", F.col("rank").cast("int").alias("rank"), "movieid", "score"))

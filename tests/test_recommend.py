@@ -72,6 +72,18 @@ def test_recommendations_equal_a_ranking_of_all_unrated_movies(spark):
         assert all(abs(a - b) < 1e-4 for a, b in zip(got[user], sorted(own, reverse=True)[:10], strict=True))
 
 
+def test_recommendations_do_not_depend_on_blocks(spark, monkeypatch):
+    ratings = _low_rank_ratings(spark, users=25, movies=90)
+    # Made-up rating without a viewer: its movie is known to no model.
+    ratings = ratings.unionByName(spark.createDataFrame([(None, 500, 4.0, None), (3, 500, None, None)], SCHEMA)).cache()
+    whole = R.movie_recommendations(spark, ratings)
+    assert "CartesianProduct" not in whole._jdf.queryExecution().toString()
+    monkeypatch.setattr(R, "MOVIES_PER_BLOCK", 20)
+    monkeypatch.setattr(R, "VIEWERS_PER_SLICE", 4)
+    assert sorted(R.movie_recommendations(spark, ratings).collect()) == sorted(whole.collect())
+    assert whole.where("movieid = 500").isEmpty() and whole.count() == 250
+
+
 def test_model_beats_the_movie_mean_on_stored_ratings(spark, sf001):
     row = R.run_rating_model_eval(spark, sf001).first()
     assert row.rmse < row.baseline_rmse
