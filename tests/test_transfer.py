@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkworks.plans import transfer as T
 
@@ -115,7 +116,6 @@ def test_sync_takes_up_what_a_failed_run_left(spark, tmp_path):
 
 
 def test_tasks_get_similar_numbers_of_bytes(spark):
-    from pyspark.sql import functions as F
     files = spark.createDataFrame([("big", 400 << 20), ("half", 200 << 20)] + [(f"f{i}", 1 << 20) for i in range(1000)], "src string, size long")
     spread = T.spread_by_bytes(files, 8).groupBy(F.spark_partition_id().alias("p")).agg(F.sum("size").alias("n"), F.count("*").alias("files"))
     sizes = sorted(r.n >> 20 for r in spread.collect())
@@ -131,6 +131,23 @@ def test_more_files_get_more_tasks(spark):
     assert many.rdd.getNumPartitions() > 190 and many.count() == 1000
 
 
+def test_placing_a_file_costs_the_same_with_many_tasks(spark):
+    files = spark.range(20_000).selectExpr("concat('f', id) AS src", "1000L AS size").cache()
+    plan = T.spread_by_bytes(files, 2000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "filter(" not in plan
+    counts = [r["count"] for r in T.spread_by_bytes(files, 40).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(counts) == 40 and 350 < min(counts) and max(counts) < 650
+
+
+def test_folders_are_taken_apart_once_each(spark):
+    from sparkworks.plans.manifest import required_dirs
+    plan = spark.createDataFrame([("/to/a/b/1", False), ("/to/a/b/2", False), ("/to/top", False), ("/to/a//c", False), ("/to/e", True), ("/to/x", None)], "dst string, is_dir boolean")
+    dirs = required_dirs(plan, "/to")
+    assert {tuple(r) for r in dirs.collect()} == {("/to/a", 1), ("/to/a/b", 2), ("/to/a/", 2), ("/to/e", 1)}
+    text = dirs._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Aggregate") == 2
+
+
 def test_verify_names_the_first_byte_that_differs(spark, tmp_path):
     src, dst = str(tmp_path / "a b+é"), str(tmp_path / "copy")
     long = bytes(range(256)) * 40
