@@ -33,26 +33,30 @@ def _near_order(vectors: np.ndarray, size: int) -> np.ndarray:
 
 class LargestProducts:
     """Finds the rows of ``vectors`` with the largest products with a query.
-    Products are rounded to 32 bits; of equal ones, the earlier row is better."""
+    Products are summed in order in 32 bits, as MLlib does; of equal ones, the earlier
+    row is better."""
 
     def __init__(self, vectors: np.ndarray):
-        vectors = np.asarray(vectors, np.float64)
+        vectors = np.asarray(vectors, np.float32)
         self._order = _near_order(vectors, CELL)
         self._vectors = vectors[self._order]
         starts = np.arange(0, len(vectors), CELL)
-        self._low, self._high = (f.reduceat(self._vectors, starts, axis=0) for f in (np.minimum, np.maximum))
+        self._low, self._high = (f.reduceat(self._vectors, starts, axis=0).astype(float) for f in (np.minimum, np.maximum))
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cell, a number that no product in the cell exceeds."""
+        queries = queries.astype(float)
         most = np.maximum(queries, 0) @ self._high.T + np.minimum(queries, 0) @ self._low.T
-        return np.nextafter(most.astype(np.float32), np.float32(np.inf))
+        # Each product and sum is rounded, so a bound has to lie a little higher.
+        rounding = queries.shape[1] * 2.0 ** -23 * np.abs(queries) @ np.maximum(np.abs(self._low), np.abs(self._high)).T
+        return np.nextafter((most + rounding).astype(np.float32), np.float32(np.inf))
 
     def _scored(self, query: np.ndarray, cells: np.ndarray, without: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = (cells[:, None] * CELL + np.arange(CELL)).ravel()
         places = places[places < len(self._order)]
         rows = self._order[places]
         left = ~without[rows]
-        return rows[left], (self._vectors[places[left]] @ query).astype(np.float32)
+        return rows[left], np.cumsum(self._vectors[places[left]] * query, axis=1)[:, -1]
 
     def best(self, query: np.ndarray, bounds: np.ndarray, k: int, without: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rows, products) of the ``k`` best rows, best first, leaving out those

@@ -141,7 +141,7 @@ def _search(k: int, schema: pa.Schema):
         if not len(viewers) or not len(movies):
             return schema.empty_table()
         movies, viewers = (t.combine_chunks() for t in (movies.sort_by("movieid"), viewers))
-        factors = lambda t: t["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1).astype(float)
+        factors = lambda t: t["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
         items = movies["item"].to_numpy()
         place = np.full(items.max() + 1, -1)
         place[items] = np.arange(len(items))
