@@ -41,6 +41,7 @@ from sparkworks.sources.tables import read_table
 SAMPLES = 2
 FLATTEN = 50.0           # added to a piece's rank before its probability is taken
 CACHED_BYTES = 1_500_000
+BUILT_BYTES = 1 << 16     # of new words whose lattices are built at once
 ENCODED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, ids BINARY, text_crc BIGINT"
 DECODED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, text STRING, text_crc BIGINT"
 CHECKED = "doc_id BIGINT, sample INT, n_pieces BIGINT, log_prob DOUBLE, inclusion DOUBLE, ids BINARY, round_trip BOOLEAN"
@@ -109,22 +110,41 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        # Made once and filled in place: arrays that are replaced as they grow leave
+        # holes in a worker's memory.  Pages that are never filled take none.
+        kinds = {"first": np.int64, "end": np.int32, "piece": np.int32, "chance": np.float64, "sum": np.float32}
+        self._room = {name: np.empty(4 * CACHED_BYTES, kind) for name, kind in kinds.items()}
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.start = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.first = np.zeros(1, np.int64)               # of each node's edges
-        self.end, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.chance, self.sum = np.zeros(0), np.zeros(0, np.float32)  # given the node; summed over its edges
+        self.end, self.piece = self._room["end"][:0], self._room["piece"][:0]
+        self.chance, self.sum = self._room["chance"][:0], self._room["sum"][:0]  # given the node; summed over its edges
+        self.first = self._room["first"][:1]             # of each node's edges
+        self.first[0] = 0
+
+    def _append(self, **added: np.ndarray) -> None:
+        for name, values in added.items():
+            old = getattr(self, name)
+            size = len(old) + len(values)
+            if size > len(self._room[name]):
+                self._room[name] = np.empty(2 * size, old.dtype)
+                self._room[name][:len(old)] = old
+            self._room[name][len(old): size] = values
+            setattr(self, name, self._room[name][:size])
 
     def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """First node of each word."""
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.first) > CACHED_BYTES:
             self._forget()
-        new = ~np.isin(distinct, self.known, assume_unique=True)
-        if new.any():
-            self._add(data, starts[first[new]], ends[first[new]], distinct[new])
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
+            # In parts, as building takes many times the memory of the words.
+            sizes = np.cumsum(ends[first[new]] - starts[first[new]])
+            parts = np.split(new, np.flatnonzero(np.diff(sizes // BUILT_BYTES)) + 1)
+            for part in parts:
+                self._add(data, starts[first[part]], ends[first[part]], distinct[part])
         return self.start[np.searchsorted(self.known, distinct)][which]
 
     def _add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
@@ -168,11 +188,8 @@ class Lattice:
         total = np.cumsum(chance)
         total -= np.append(0, total)[first[start]]
         nodes, edges = len(self.first) - 1, len(self.end)
-        self.end = np.concatenate([self.end, np.where(closes, -1, end + nodes).astype(np.int32)])
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
-        self.chance = np.concatenate([self.chance, np.minimum(chance, 1.0)])
-        self.sum = np.concatenate([self.sum, total.astype(np.float32)])
-        self.first = np.concatenate([self.first[:-1], first + edges])
+        self._append(end=np.where(closes, -1, end + nodes), piece=piece, chance=np.minimum(chance, 1.0), sum=total,
+                     first=first[1:] + edges)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known)
         self.known, self.start = known[order], np.concatenate([self.start, nodes + last - sizes])[order]
@@ -340,7 +357,7 @@ def _encode(model: str, k: int, seed: int):
         lattice = _lattice(model)
         for batch in batches:
             keys = batch.column("doc_id").fill_null(0).to_numpy()
-            for texts in text_chunks(batch.column("text"), 1 << 20):
+            for texts in text_chunks(batch.column("text"), 1 << 18):
                 n = len(texts.ends)
                 data, starts, ends, hashes, owner = split_words(texts.data, texts.ends)
                 nodes = lattice.words(data, starts, ends, hashes) if len(starts) else starts

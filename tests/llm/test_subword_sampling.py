@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -113,3 +114,22 @@ def test_sampled_documents_hold_their_pieces(spark, model):
 def test_empty_table(spark, model):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert S.sampled_documents(docs, model).count() == 0
+
+
+def test_memory_for_many_new_words(model):
+    lattice = S.Lattice(S.Vocabulary(model))
+    # Made-up words of random letters, nearly all different.
+    letters = np.random.default_rng(1).integers(97, 123, 1_000_000).astype(np.uint8)
+    letters[::8] = 32
+    data, starts, ends, hashes, _ = S.split_words(letters, np.array([len(letters)]))
+    tracemalloc.start()
+    try:
+        nodes = lattice.words(data, starts, ends, hashes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * len(letters)
+    # Words built in different parts are whole.
+    path, counts = lattice.draw(nodes, S.mix(np.arange(len(nodes), dtype=np.uint64)))
+    assert S._piece_ids(lattice, data, path).size >= len(nodes)
+    assert lattice.vocabulary.decode(S._piece_ids(lattice, data, path)) == data.tobytes()[1:].decode()
